@@ -81,12 +81,13 @@ def mean_difference(pairs: DataFrame) -> DataFrame:
     return effect_columns(pairs)
 
 
-def metric_scorecard(pairs: DataFrame, alpha: float = 0.05) -> DataFrame:
+def metric_scorecard(pairs: DataFrame, alpha: float = 0.05, by: tuple[str, ...] = ()) -> DataFrame:
     """Effect, test, interval and winner for every paired metric.
 
     Binary metrics get the pooled z-test and the unpooled interval; mean
     metrics only the descriptive effect (their z, p-value and interval are
-    NULL). The winner is the arm that is significantly higher.
+    NULL). The winner is the arm that is significantly higher. ``by`` names
+    extra grouping columns (such as a segment) carried after the experiment.
     """
     binary = F.col("kind") == "binary"
     out = effect_columns(pairs).withColumn("z", F.when(binary, _pooled_z()))
@@ -104,6 +105,7 @@ def metric_scorecard(pairs: DataFrame, alpha: float = 0.05) -> DataFrame:
     )
     return out.withColumn("winner", winner).select(
         "experiment_id",
+        *by,
         "arm",
         "metric",
         "kind",

@@ -140,6 +140,29 @@ def metric_counts(
     return wide.select(*by, F.col(arm).alias("arm"), F.inline(rows))
 
 
+def comparison_frame(arms: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
+    """Every (experiment, treatment arm[, metric]) with the experiment's control label.
+
+    Built from the catalogue alone, so arms without units still get a row.
+    """
+    arm_cat = small(arms)
+    control = arm_cat.where(F.col("is_control")).select("experiment_id", F.col("arm").alias("control_arm"))
+    treat = arm_cat.where(~F.col("is_control")).select("experiment_id", "arm")
+    frame = treat.join(control, "experiment_id", "left")
+    if metrics is not None:
+        frame = frame.join(small(metrics).select("experiment_id", "metric", "kind", "role"), "experiment_id")
+    return frame
+
+
+def long_values(units: DataFrame, metrics: dict[str, str] | None = None) -> DataFrame:
+    """Unit values in long form: experiment_id, arm, userid, metric, x (non-NULL)."""
+    metrics = metrics or METRIC_COLUMNS
+    rows = F.array(
+        *[F.struct(F.lit(name).alias("metric"), F.col(col).cast("double").alias("x")) for name, col in metrics.items()]
+    )
+    return units.select("experiment_id", "arm", "userid", F.inline(rows)).where(F.col("x").isNotNull())
+
+
 def pair_arms(counts: DataFrame, arms: DataFrame, metrics: DataFrame) -> DataFrame:
     """Control beside each treatment arm, per experiment and configured metric.
 
@@ -148,15 +171,7 @@ def pair_arms(counts: DataFrame, arms: DataFrame, metrics: DataFrame) -> DataFra
     without units gets n 0 and s 0. All inputs are small (one row per
     experiment, arm and metric), so the joins here never touch unit rows.
     """
-    arm_cat = small(arms)
-    control = arm_cat.where(F.col("is_control")).select(
-        "experiment_id", F.col("arm").alias("control_arm")
-    )
-    treat = arm_cat.where(~F.col("is_control")).select("experiment_id", "arm")
-    frame = (
-        treat.join(small(metrics).select("experiment_id", "metric", "kind", "role"), "experiment_id")
-        .join(control, "experiment_id", "left")
-    )
+    frame = comparison_frame(arms, metrics)
     c = counts.select(
         "experiment_id", F.col("arm").alias("_arm"), "metric", F.col("n").alias("_n"), F.col("s").alias("_s")
     )

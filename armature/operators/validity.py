@@ -140,3 +140,33 @@ def minimum_detectable_effect(pairs: DataFrame, alpha: float = 0.05, power: floa
     return out.withColumn(
         "power_at_mde", _power(F.col("baseline"), F.col("mde"), F.col("n_ctrl"), F.col("n_treat"), alpha)
     )
+
+
+def grouped_srm(arm_counts: DataFrame, arms: DataFrame, by: Sequence[str]) -> DataFrame:
+    """SRM per experiment and extra grouping (segment, day) from per-arm counts.
+
+    ``arm_counts`` holds ``experiment_id``, ``by``, ``arm`` and ``n``. Every
+    designed arm of the experiment takes part in each group (with n 0 when it
+    has no units there). Inputs are per-arm aggregates, so the frame of
+    groups times designed arms stays small.
+    """
+    groups = arm_counts.select("experiment_id", *by).distinct()
+    designed = small(arms).select("experiment_id", "arm", "weight")
+    frame = groups.join(designed, "experiment_id")
+    full = frame.join(arm_counts.select("experiment_id", *by, "arm", "n"), ["experiment_id", *by, "arm"], "left")
+    full = full.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
+    keys = ["experiment_id", *by]
+    total = F.sum("n").over(Window.partitionBy(*keys))
+    full = full.withColumn("n_total", total).withColumn("expected", F.col("n_total") * F.col("weight"))
+    return full
+
+
+def srm_from_expected(full: DataFrame, keys: Sequence[str], fail: float = 0.001, warn: float = 0.05) -> DataFrame:
+    """Chi-square statistic, p-value and grade per group of ``grouped_srm`` rows."""
+    term = safe_div((F.col("n") - F.col("expected")) ** 2, F.col("expected"))
+    g = full.groupBy(*keys).agg(
+        F.first("n_total").alias("n_total"), F.sum(term).alias("_chi2"), F.count(F.lit(1)).alias("_arms")
+    )
+    g = g.withColumn("chi2", F.when(F.col("n_total") > 0, F.col("_chi2")))
+    g = g.withColumn("p_value", chi2_sf(F.col("chi2"), F.col("_arms") - 1))
+    return g.select(*keys, "n_total", "chi2", "p_value", srm_grade(F.col("p_value"), fail, warn).alias("status"))
