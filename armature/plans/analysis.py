@@ -16,6 +16,17 @@ from armature.operators import decision as D
 from armature.operators import inference as I
 from armature.operators import validity as V
 from armature.plans import common
+from armature.plans.sqlparts import (
+    DECISION_CTE,
+    PAIRS_CTE,
+    SCORECARD_CTE,
+    SCORECARD_SRM_CTE,
+    SHARES_CTE,
+    SRM_CTE,
+    Z_80,
+    Z_975,
+    norm_sf_sql,
+)
 from armature.plans.workspace import run_dir
 from armature.sources import replace_table
 
@@ -205,3 +216,133 @@ def experiment_readout(spark: SparkSession, root: str, out_dir: str | None = Non
         "guardrail_ok",
         "decision",
     )
+
+
+# Reference SQL (DuckDB): independent statements of the results, used by the tests.
+
+PROPORTION_ZTEST_SQL = f"""
+WITH {SCORECARD_CTE}
+SELECT experiment_id, arm, metric, z, p_value, significant FROM scorecard WHERE kind = 'binary'"""
+
+PROPORTION_DIFF_CI_SQL = f"""
+WITH {SCORECARD_CTE}
+SELECT experiment_id, arm, metric, diff, ci_lo, ci_hi FROM scorecard WHERE kind = 'binary'"""
+
+PROPORTION_EFFECT_SQL = f"""
+WITH {SCORECARD_CTE}
+SELECT experiment_id, arm, metric, value_ctrl, value_treat, diff, rel_diff, lift FROM scorecard WHERE kind = 'binary'"""
+
+MEAN_DIFFERENCE_SQL = f"""
+WITH {SCORECARD_CTE}
+SELECT experiment_id, arm, metric, value_ctrl, value_treat, diff, rel_diff, lift FROM scorecard WHERE kind = 'mean'"""
+
+EXPERIMENT_SCORECARD_SQL = f"""
+WITH {SCORECARD_CTE}
+SELECT experiment_id, arm, metric, role, n_ctrl, s_ctrl, n_treat, s_treat, value_ctrl, value_treat, diff,
+       rel_diff, lift, z, p_value, ci_lo, ci_hi, significant, winner
+FROM scorecard"""
+
+BONFERRONI_ALPHA_SQL = f"""
+WITH {SCORECARD_CTE},
+b AS (SELECT *, count(*) OVER (PARTITION BY experiment_id, arm) AS m FROM scorecard)
+SELECT experiment_id, arm, metric, p_value, m,
+       CASE WHEN role = 'primary' THEN 0.05 ELSE 0.05 / m END AS alpha_adj,
+       p_value < CASE WHEN role = 'primary' THEN 0.05 ELSE 0.05 / m END AS significant_adj
+FROM b"""
+
+BH_ADJUST_SQL = f"""
+WITH {SCORECARD_CTE},
+t AS (SELECT experiment_id, arm, metric, p_value,
+             count(*) OVER (PARTITION BY experiment_id) AS m,
+             count(*) OVER (PARTITION BY experiment_id ORDER BY p_value
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS j
+      FROM scorecard WHERE p_value IS NOT NULL),
+a AS (SELECT t1.experiment_id, t1.arm, t1.metric,
+             least(1.0, (SELECT min(t2.m * t2.p_value / t2.j) FROM t t2
+                         WHERE t2.experiment_id = t1.experiment_id AND t2.p_value >= t1.p_value)) AS p_adj
+      FROM t t1)
+SELECT s.experiment_id, s.arm, s.metric, s.p_value, a.p_adj, a.p_adj <= 0.05 AS rejected
+FROM scorecard s LEFT JOIN a ON s.experiment_id = a.experiment_id AND s.arm = a.arm AND s.metric = a.metric"""
+
+PRACTICAL_SIGNIFICANCE_SQL = f"""
+WITH {SCORECARD_CTE}
+SELECT experiment_id, arm, metric, diff, abs(diff) >= 0.01 AS practical FROM scorecard"""
+
+BUSINESS_IMPACT_SQL = f"""
+WITH {SCORECARD_CTE}
+SELECT experiment_id, arm, metric, diff, 1000000 * diff AS users_lost, 1000000 * diff * 5.0 AS value_at_risk
+FROM scorecard WHERE role = 'primary'"""
+
+ARM_SHARES_SQL = f"""
+WITH {SHARES_CTE}
+SELECT experiment_id, arm, n, CAST(n AS DOUBLE) / nullif(total, 0) AS share, total * weight AS expected FROM shares"""
+
+SRM_TEST_SQL = f"""
+WITH {SRM_CTE}
+SELECT experiment_id, chi2, p_value,
+       CASE WHEN p_value < 0.001 THEN 'srm' WHEN p_value < 0.05 THEN 'marginal' WHEN p_value IS NOT NULL THEN 'ok' END
+         AS status,
+       p_value >= 0.001 AS passed
+FROM srm"""
+
+_PRIMARY = f"""
+WITH {PAIRS_CTE},
+pp AS (SELECT *, CAST(s_ctrl AS DOUBLE) / nullif(n_ctrl, 0) AS p0 FROM pairs WHERE role = 'primary')"""
+
+REQUIRED_SAMPLE_SIZE_SQL = _PRIMARY + f"""
+SELECT experiment_id, arm, p0 AS baseline,
+       CAST(CASE WHEN p0 + 0.01 <= 1 THEN ceil(power({Z_975} + {Z_80}, 2)
+            * (p0 * (1 - p0) + (p0 + 0.01) * (1 - p0 - 0.01)) / 0.0001) END AS BIGINT) AS n_required
+FROM pp"""
+
+POWER_ADEQUACY_SQL = f"""
+WITH r AS ({REQUIRED_SAMPLE_SIZE_SQL.replace("SELECT experiment_id, arm, p0 AS baseline,", "SELECT experiment_id, arm, least(n_ctrl, n_treat) AS n_min,")})
+SELECT experiment_id, arm, n_min, n_required, n_min >= n_required AS adequate FROM r"""
+
+
+def _power_sql(mde: str, n_t: str) -> str:
+    root = f"sqrt(p0 * (1 - p0) / n_ctrl + (p0 + {mde}) * (1 - p0 - {mde}) / {n_t})"
+    arg = f"({Z_975} - {mde} / {root})"
+    return (
+        f"(CASE WHEN n_ctrl > 0 AND n_treat > 0 AND p0 + {mde} <= 1 AND {root} > 0 "
+        f"THEN {norm_sf_sql(arg)} END)"
+    )
+
+
+ACHIEVED_POWER_SQL = _PRIMARY + f"""
+SELECT experiment_id, arm, {_power_sql('0.01', 'n_treat')} AS power, {_power_sql('0.01', 'n_ctrl')} AS power_equal_n
+FROM pp"""
+
+POWER_CURVE_SQL = _PRIMARY + f""",
+g AS (SELECT pp.*, m.mde FROM pp, (SELECT unnest([0.005, 0.01, 0.015, 0.02, 0.025, 0.03, 0.035, 0.04, 0.045, 0.05])
+                                   AS mde) m)
+SELECT experiment_id, arm, CAST(mde AS DOUBLE) AS mde, {_power_sql('mde', 'n_treat')} AS power FROM g"""
+
+LAUNCH_DECISION_SQL = f"""
+WITH {DECISION_CTE}
+SELECT experiment_id, arm, srm_status, primary_ok, guardrail_ok, decision FROM decided"""
+
+REPORT_PANELS_SQL = f"""
+WITH {SCORECARD_SRM_CTE}
+SELECT s.experiment_id, 'arm_size' AS panel, s.arm AS series, CAST(s.n AS DOUBLE) AS value,
+       CAST(NULL AS DOUBLE) AS lo, CAST(NULL AS DOUBLE) AS hi, r.p_value
+FROM shares s LEFT JOIN srm r ON s.experiment_id = r.experiment_id
+UNION ALL
+SELECT s.experiment_id, m.metric, s.arm, CAST(c.s AS DOUBLE) / nullif(c.n, 0), NULL, NULL, sc.p_value
+FROM shares s
+CROSS JOIN (SELECT unnest(['retention_1', 'retention_7', 'sum_gamerounds']) AS metric) m
+LEFT JOIN counts c ON c.experiment_id = s.experiment_id AND c.arm = s.arm AND c.metric = m.metric
+LEFT JOIN scorecard sc ON sc.experiment_id = s.experiment_id AND sc.arm = s.arm AND sc.metric = m.metric
+UNION ALL
+SELECT experiment_id, 'primary_interval', arm, diff, ci_lo, ci_hi, p_value FROM scorecard WHERE role = 'primary'"""
+
+EXPERIMENT_READOUT_SQL = f"""
+WITH {DECISION_CTE},
+pw AS (
+  SELECT experiment_id, arm, CAST(s_ctrl AS DOUBLE) / nullif(n_ctrl, 0) AS p0, n_ctrl, n_treat
+  FROM pairs WHERE role = 'primary')
+SELECT d.experiment_id, d.arm, d.srm_p, d.srm_status, d.primary_metric, d.primary_diff, d.primary_p_value,
+       (SELECT {_power_sql('0.01', 'n_treat')} FROM pw WHERE pw.experiment_id = d.experiment_id AND pw.arm = d.arm)
+         AS power,
+       d.primary_ok, d.guardrail_ok, d.decision
+FROM decided d"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from armature.operators import quality as Q
 from armature.operators import units as U
 from armature.plans import common
+from armature.plans.sqlparts import COUNTS_CTE, PAIRS_CTE, UNITS_CTE, flag_sql, half_up_sql
 from armature.plans.workspace import run_dir
 from armature.sources import replace_table, write_summary
 from armature.sources.tables import small
@@ -197,3 +198,113 @@ def results_batch_validation(spark: SparkSession, root: str, out_dir: str | None
     rows = spark.read.parquet(path)
     replace_table(rows.where(F.col("reason") != "ok"), os.path.join(out_dir, "quarantine"))
     return batch_counts(rows)
+
+
+# Reference SQL (DuckDB, tables visible under their own names): an independent
+# statement of each job's result, compared with the Spark jobs in the tests.
+
+KEY_VIOLATIONS_SQL = """
+SELECT experiment_id, userid, count(*) AS row_count FROM player_results
+GROUP BY experiment_id, userid HAVING count(*) > 1 OR userid IS NULL"""
+
+VALUE_PROFILE_SQL = """
+SELECT experiment_id, retention_1, retention_7, count(*) AS row_count FROM player_results
+GROUP BY experiment_id, retention_1, retention_7"""
+
+ENCODE_FLAGS_SQL = f"""
+SELECT *, CAST({flag_sql('retention_1')} AS TINYINT) AS retention_1_flag,
+       CAST({flag_sql('retention_7')} AS TINYINT) AS retention_7_flag
+FROM player_results"""
+
+CONVERSION_AUDIT_SQL = f"""
+SELECT experiment_id,
+       count(*) FILTER (WHERE {flag_sql('retention_1')} IS NULL OR {flag_sql('retention_7')} IS NULL) AS failed_rows
+FROM player_results GROUP BY experiment_id"""
+
+CONTAMINATED_UNITS_SQL = """
+SELECT experiment_id, userid, string_agg(DISTINCT version, ',' ORDER BY version) AS belong_groups,
+       count(DISTINCT version) AS group_cnt
+FROM player_results WHERE version IS NOT NULL AND userid IS NOT NULL
+GROUP BY experiment_id, userid HAVING count(DISTINCT version) > 1"""
+
+CONTAMINATION_COUNT_SQL = """
+WITH per_user AS (
+  SELECT experiment_id, userid,
+         count(DISTINCT CASE WHEN userid IS NOT NULL THEN version END) AS n_arms
+  FROM player_results GROUP BY experiment_id, userid)
+SELECT experiment_id, count(*) FILTER (WHERE n_arms > 1) AS cross_group_error_user_count
+FROM per_user GROUP BY experiment_id"""
+
+TOTAL_UNITS_SQL = """
+SELECT experiment_id, count(DISTINCT userid) AS all_total_user FROM player_results GROUP BY experiment_id"""
+
+LABEL_DISTRIBUTION_SQL = f"""
+SELECT experiment_id, 'retention_1' AS retention_type, CAST({flag_sql('retention_1')} AS TINYINT) AS retain_label,
+       count(DISTINCT userid) AS user_count
+FROM player_results GROUP BY ALL
+UNION ALL
+SELECT experiment_id, 'retention_7', CAST({flag_sql('retention_7')} AS TINYINT), count(DISTINCT userid)
+FROM player_results GROUP BY ALL"""
+
+METRIC_RANGE_SQL = """
+SELECT experiment_id, min(sum_gamerounds) AS min_rounds, max(sum_gamerounds) AS max_rounds,
+       CASE WHEN count(sum_gamerounds) > 0 THEN
+         sign(sum(sum_gamerounds)) * CAST((2 * abs(CAST(sum(sum_gamerounds) AS HUGEINT)) * 100 + count(sum_gamerounds))
+           // (2 * count(sum_gamerounds)) AS DOUBLE) / 100 END AS mean_rounds
+FROM player_results GROUP BY experiment_id"""
+
+ARM_LABEL_AUDIT_SQL = """
+SELECT r.experiment_id, r.version, count(*) AS row_count
+FROM player_results r
+WHERE NOT EXISTS (SELECT 1 FROM experiment_arms a WHERE a.experiment_id = r.experiment_id AND a.arm = r.version)
+GROUP BY r.experiment_id, r.version"""
+
+EXPERIMENT_CONFIG_CHECK_SQL = """
+WITH a AS (SELECT experiment_id, count(*) AS n_arms, sum(weight) AS weight_sum,
+                  count(*) FILTER (WHERE is_control) AS n_controls
+           FROM experiment_arms GROUP BY experiment_id),
+     m AS (SELECT experiment_id, count(*) FILTER (WHERE role = 'primary') AS n_primary
+           FROM experiment_metrics GROUP BY experiment_id)
+SELECT e.experiment_id, coalesce(a.n_arms, 0) AS n_arms, coalesce(a.weight_sum, 0.0) AS weight_sum,
+       coalesce(a.n_controls, 0) AS n_controls, coalesce(m.n_primary, 0) AS n_primary,
+       coalesce(a.n_arms, 0) >= 2 AND abs(coalesce(a.weight_sum, 0.0) - 1) <= 1e-9
+         AND coalesce(a.n_controls, 0) = 1 AND coalesce(m.n_primary, 0) = 1 AS valid
+FROM experiments e LEFT JOIN a USING (experiment_id) LEFT JOIN m USING (experiment_id)"""
+
+INGEST_RESULTS_SQL = f"""
+WITH {UNITS_CTE}
+SELECT experiment_id, userid, arm, sum_gamerounds, retention_1_flag, retention_7_flag FROM units"""
+
+METRIC_COUNTS_SQL = f"""
+WITH {COUNTS_CTE}
+SELECT experiment_id, arm, metric, n, s FROM counts"""
+
+PAIR_ARMS_SQL = f"""
+WITH {PAIRS_CTE}
+SELECT experiment_id, arm, metric, n_ctrl, s_ctrl, n_treat, s_treat FROM pairs"""
+
+ARM_SUMMARY_SQL = f"""
+WITH {UNITS_CTE}
+SELECT experiment_id, arm AS experiment_group, count(DISTINCT userid) AS total_user_cnt,
+       {half_up_sql('sum(retention_1_flag)', 'count(retention_1_flag)', 4)} AS retention_1_rate,
+       {half_up_sql('sum(retention_7_flag)', 'count(retention_7_flag)', 4)} AS retention_7_rate,
+       {half_up_sql('sum(sum_gamerounds)', 'count(sum_gamerounds)', 2)} AS avg_gamerounds,
+       coalesce(sum(sum_gamerounds), 0) AS total_gamerounds
+FROM units GROUP BY experiment_id, arm"""
+
+RESULTS_BATCH_VALIDATION_SQL = f"""
+WITH b AS (
+  SELECT r.*, CAST(r.loaded_at AT TIME ZONE 'UTC' AS DATE) AS batch_day,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM experiments x WHERE x.experiment_id = r.experiment_id) THEN 'unknown_experiment'
+         WHEN r.userid IS NULL THEN 'null_userid'
+         WHEN NOT EXISTS (SELECT 1 FROM experiment_arms a WHERE a.experiment_id = r.experiment_id AND a.arm = r.version)
+           THEN 'unknown_arm'
+         WHEN {flag_sql('r.retention_1')} IS NULL OR {flag_sql('r.retention_7')} IS NULL THEN 'bad_flag'
+         WHEN r.sum_gamerounds IS NULL OR r.sum_gamerounds < 0 THEN 'bad_rounds' END AS fail
+  FROM player_results r),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_day, experiment_id, userid, version, sum_gamerounds,
+                                            retention_1, retention_7, loaded_at ORDER BY loaded_at) AS copy
+  FROM b)
+SELECT batch_day, coalesce(fail, CASE WHEN copy = 1 THEN 'ok' ELSE 'repeat' END) AS reason, count(*) AS rows
+FROM n GROUP BY ALL"""
