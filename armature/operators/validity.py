@@ -153,7 +153,10 @@ def grouped_srm(arm_counts: DataFrame, arms: DataFrame, by: Sequence[str]) -> Da
     groups = arm_counts.select("experiment_id", *by).distinct()
     designed = small(arms).select("experiment_id", "arm", "weight")
     frame = groups.join(designed, "experiment_id")
-    full = frame.join(arm_counts.select("experiment_id", *by, "arm", "n"), ["experiment_id", *by, "arm"], "left")
+    # NULL is a group of its own (a missing platform), so match null-safely.
+    keyed = arm_counts.select(*[F.col(c).alias(f"_k_{c}") for c in ("experiment_id", *by, "arm")], "n")
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in ("experiment_id", *by, "arm")]
+    full = frame.join(keyed, cond, "left").drop(*[c for c in keyed.columns if c.startswith("_k_")])
     full = full.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     keys = ["experiment_id", *by]
     total = F.sum("n").over(Window.partitionBy(*keys))

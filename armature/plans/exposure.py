@@ -12,6 +12,7 @@ from armature.functions import clean_label, utc_date
 from armature.operators import exposures as E
 from armature.operators import validity as V
 from armature.plans import common
+from armature.plans.sqlparts import COUNTED_EXPOSURES_CTE, FIRST_EXPOSURES_CTE, UNITS_CTE, chi2_sf_sql
 from armature.plans.workspace import run_dir
 from armature.sources import append_new_keys, replace_table
 from armature.sources.tables import small
@@ -160,3 +161,125 @@ def exposure_result_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return ids.join(g, "experiment_id", "left").select(
         "experiment_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]
     )
+
+
+# Reference SQL (DuckDB): independent statements of the results, used by the tests.
+
+FIRST_EXPOSURES_SQL = f"""
+WITH {FIRST_EXPOSURES_CTE}
+SELECT experiment_id, userid, arm, first_exposed_ts, exposure_id, platform, n_exposures, n_arms FROM first_exp"""
+
+EXPOSURE_LOG_INGEST_SQL = """
+SELECT DISTINCT e.exposure_id, e.experiment_id, e.userid, e.arm, e.exposed_ts, e.received_ts, e.source, e.platform,
+       e.app_version
+FROM exposures e JOIN experiments x ON e.experiment_id = x.experiment_id
+WHERE e.userid IS NOT NULL AND e.exposed_ts >= x.start_ts AND e.exposed_ts < x.end_ts
+  AND EXISTS (SELECT 1 FROM experiment_arms a WHERE a.experiment_id = e.experiment_id AND a.arm = e.arm)"""
+
+EXPOSURE_CONTAMINATION_SQL = f"""
+WITH {FIRST_EXPOSURES_CTE},
+seq AS (
+  SELECT c.*, lag(arm) OVER (PARTITION BY experiment_id, userid ORDER BY exposed_ts, exposure_id) AS prev
+  FROM counted c)
+SELECT s.experiment_id, s.userid, string_agg(DISTINCT s.arm, ',' ORDER BY s.arm) AS arms, f.arm AS first_arm,
+       count(*) FILTER (WHERE s.prev IS NOT NULL AND s.prev <> s.arm) AS n_switches
+FROM seq s JOIN first_exp f ON s.experiment_id = f.experiment_id AND s.userid = f.userid
+WHERE f.n_arms > 1
+GROUP BY s.experiment_id, s.userid, f.arm"""
+
+_EXPOSED_SRM = f"""
+WITH {FIRST_EXPOSURES_CTE},
+sizes AS (SELECT experiment_id, arm, count(*) AS n FROM first_exp GROUP BY experiment_id, arm),
+sh AS (
+  SELECT a.experiment_id, a.arm, a.weight, coalesce(s.n, 0) AS n,
+         sum(coalesce(s.n, 0)) OVER (PARTITION BY a.experiment_id) AS total,
+         count(*) OVER (PARTITION BY a.experiment_id) AS k
+  FROM experiment_arms a LEFT JOIN sizes s ON a.experiment_id = s.experiment_id AND a.arm = s.arm),
+st AS (
+  SELECT experiment_id, CASE WHEN max(total) > 0 THEN sum(power(n - total * weight, 2) / (total * weight)) END AS chi2,
+         max(k) AS k
+  FROM sh GROUP BY experiment_id),
+st2 AS (SELECT experiment_id, chi2, {chi2_sf_sql('chi2', 'k - 1')} AS p_value FROM st)"""
+
+EXPOSURE_SRM_SQL = _EXPOSED_SRM + """
+SELECT sh.experiment_id, sh.arm, sh.n, sh.total * sh.weight AS expected, st2.chi2, st2.p_value,
+       CASE WHEN st2.p_value < 0.001 THEN 'srm' WHEN st2.p_value < 0.05 THEN 'marginal'
+            WHEN st2.p_value IS NOT NULL THEN 'ok' END AS status
+FROM sh JOIN st2 ON sh.experiment_id = st2.experiment_id"""
+
+SEGMENT_SRM_SQL = f"""
+WITH {FIRST_EXPOSURES_CTE},
+seg AS (SELECT experiment_id, lower(trim(platform)) AS segment, arm FROM first_exp),
+present AS (SELECT DISTINCT experiment_id, segment FROM seg),
+sizes AS (SELECT experiment_id, segment, arm, count(*) AS n FROM seg GROUP BY ALL),
+sh AS (
+  SELECT p.experiment_id, p.segment, a.arm, a.weight, coalesce(s.n, 0) AS n
+  FROM present p JOIN experiment_arms a ON a.experiment_id = p.experiment_id
+  LEFT JOIN sizes s ON s.experiment_id = p.experiment_id AND s.segment IS NOT DISTINCT FROM p.segment AND s.arm = a.arm),
+tot AS (SELECT *, sum(n) OVER (PARTITION BY experiment_id, segment) AS n_total,
+               count(*) OVER (PARTITION BY experiment_id, segment) AS k FROM sh),
+st AS (
+  SELECT experiment_id, segment, max(n_total) AS n_total,
+         CASE WHEN max(n_total) > 0 THEN sum(power(n - n_total * weight, 2) / (n_total * weight)) END AS chi2,
+         max(k) AS k
+  FROM tot GROUP BY experiment_id, segment)
+SELECT experiment_id, segment, n_total, chi2, p_value,
+       CASE WHEN p_value < 0.001 THEN 'srm' WHEN p_value < 0.05 THEN 'marginal' WHEN p_value IS NOT NULL THEN 'ok' END
+         AS status
+FROM (SELECT *, {chi2_sf_sql('chi2', 'k - 1')} AS p_value FROM st)"""
+
+DAILY_CUMULATIVE_SRM_SQL = f"""
+WITH {FIRST_EXPOSURES_CTE},
+fe AS (SELECT experiment_id, arm, CAST(first_exposed_ts AT TIME ZONE 'UTC' AS DATE) AS d FROM first_exp),
+span AS (SELECT experiment_id, min(d) AS d0, max(d) AS d1 FROM fe GROUP BY experiment_id),
+days AS (SELECT experiment_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+cum AS (
+  SELECT dd.experiment_id, dd.day, a.arm, a.weight,
+         (SELECT count(*) FROM fe WHERE fe.experiment_id = dd.experiment_id AND fe.arm = a.arm AND fe.d <= dd.day) AS n
+  FROM days dd JOIN experiment_arms a ON a.experiment_id = dd.experiment_id),
+tot AS (SELECT *, sum(n) OVER (PARTITION BY experiment_id, day) AS n_total,
+               count(*) OVER (PARTITION BY experiment_id, day) AS k FROM cum),
+st AS (
+  SELECT experiment_id, day, max(n_total) AS n_total,
+         CASE WHEN max(n_total) > 0 THEN sum(power(n - n_total * weight, 2) / (n_total * weight)) END AS chi2,
+         max(k) AS k
+  FROM tot GROUP BY experiment_id, day)
+SELECT experiment_id, day, CAST(n_total AS BIGINT) AS n_total, chi2, p_value,
+       CASE WHEN p_value < 0.001 THEN 'srm' WHEN p_value < 0.05 THEN 'marginal' WHEN p_value IS NOT NULL THEN 'ok' END
+         AS status
+FROM (SELECT *, {chi2_sf_sql('chi2', 'k - 1')} AS p_value FROM st)"""
+
+ASSIGN_ARMS_SQL = """
+WITH users AS (
+  SELECT DISTINCT e.experiment_id, e.userid, x.salt FROM exposures e
+  JOIN experiments x ON e.experiment_id = x.experiment_id WHERE e.userid IS NOT NULL),
+cum AS (
+  SELECT experiment_id, arm,
+         sum(weight) OVER (PARTITION BY experiment_id ORDER BY arm ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
+         row_number() OVER (PARTITION BY experiment_id ORDER BY arm DESC) AS from_last
+  FROM experiment_arms),
+drawn AS (
+  SELECT experiment_id, userid,
+         CAST(('0x' || substr(md5(salt || ':' || CAST(userid AS VARCHAR)), 1, 8)) AS UBIGINT) / 4294967296.0 AS u
+  FROM users)
+SELECT d.experiment_id, d.userid, d.u,
+       coalesce((SELECT arm FROM cum WHERE cum.experiment_id = d.experiment_id AND d.u < cum.c ORDER BY arm LIMIT 1),
+                (SELECT arm FROM cum WHERE cum.experiment_id = d.experiment_id AND from_last = 1)) AS assigned_arm
+FROM drawn d"""
+
+EXPOSURE_RESULT_RECONCILIATION_SQL = f"""
+WITH {FIRST_EXPOSURES_CTE}, {UNITS_CTE},
+j AS (
+  SELECT coalesce(f.experiment_id, u.experiment_id) AS experiment_id, f.arm AS earm, u.arm AS uarm
+  FROM first_exp f FULL JOIN units u ON f.experiment_id = u.experiment_id AND f.userid = u.userid),
+g AS (
+  SELECT experiment_id, count(earm) AS n_exposed, count(uarm) AS n_units,
+         count(*) FILTER (WHERE earm IS NOT NULL AND uarm IS NOT NULL) AS n_both,
+         count(*) FILTER (WHERE uarm IS NULL) AS n_exposure_only,
+         count(*) FILTER (WHERE earm IS NULL) AS n_result_only,
+         count(*) FILTER (WHERE earm <> uarm) AS n_arm_mismatch
+  FROM j GROUP BY experiment_id)
+SELECT i.experiment_id, coalesce(n_exposed, 0) AS n_exposed, coalesce(n_units, 0) AS n_units,
+       coalesce(n_both, 0) AS n_both, coalesce(n_exposure_only, 0) AS n_exposure_only,
+       coalesce(n_result_only, 0) AS n_result_only, coalesce(n_arm_mismatch, 0) AS n_arm_mismatch
+FROM (SELECT DISTINCT experiment_id FROM experiment_arms) i LEFT JOIN g ON i.experiment_id = g.experiment_id"""

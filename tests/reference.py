@@ -28,6 +28,12 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in v.asDict(recursive=True).items()}
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
