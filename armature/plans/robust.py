@@ -12,6 +12,7 @@ from armature.operators import robust as R
 from armature.operators import units as U
 from armature.operators.inference import proportion_ztest
 from armature.plans import common
+from armature.plans.sqlparts import UNITS_CTE, Z_975, two_sided_p_sql
 
 UNIT_COLUMNS = U.UNIT_COLUMNS
 
@@ -143,3 +144,110 @@ def aa_salt_calibration(spark: SparkSession, root: str, salts: list[str] | None
         "p_value",
         (F.col("p_value") < 0.05).alias("rejected"),
     )
+
+
+# Reference SQL (DuckDB): independent statements of the results, used by the tests.
+
+_CAPPED = f"""
+WITH {UNITS_CTE},
+caps AS (SELECT experiment_id, quantile_cont(sum_gamerounds, 0.99) AS cap FROM units GROUP BY experiment_id),
+capped AS (
+  SELECT u.*, c.cap, sum_gamerounds > c.cap AS is_outlier,
+         CASE WHEN sum_gamerounds IS NULL THEN NULL ELSE least(CAST(sum_gamerounds AS DOUBLE), c.cap) END
+           AS sum_gamerounds_winsorized
+  FROM units u LEFT JOIN caps c ON u.experiment_id = c.experiment_id),
+cp AS (
+  SELECT t.experiment_id, t.arm, c.arm AS carm FROM experiment_arms t
+  JOIN experiment_arms c ON c.experiment_id = t.experiment_id AND c.is_control WHERE NOT t.is_control)"""
+
+FLAG_OUTLIERS_SQL = _CAPPED + """
+SELECT experiment_id, userid, arm, sum_gamerounds, cap, is_outlier FROM capped"""
+
+WINSORIZE_SQL = _CAPPED + """
+SELECT experiment_id, userid, arm, sum_gamerounds, retention_1_flag, retention_7_flag, sum_gamerounds_winsorized
+FROM capped"""
+
+ARM_MEDIANS_SQL = f"""
+WITH {UNITS_CTE}
+SELECT experiment_id, arm, count(sum_gamerounds) AS n, quantile_cont(sum_gamerounds, 0.5) AS median
+FROM units GROUP BY experiment_id, arm"""
+
+MANN_WHITNEY_SQL = _CAPPED + f""",
+x AS (SELECT experiment_id, arm, sum_gamerounds AS v FROM units WHERE sum_gamerounds IS NOT NULL),
+u AS (
+  SELECT cp.experiment_id, cp.arm,
+         (SELECT count(*) FROM x WHERE x.experiment_id = cp.experiment_id AND x.arm = cp.carm) AS n_ctrl,
+         (SELECT count(*) FROM x WHERE x.experiment_id = cp.experiment_id AND x.arm = cp.arm) AS n_treat,
+         (SELECT coalesce(sum(CASE WHEN a.v > b.v THEN 1.0 WHEN a.v = b.v THEN 0.5 ELSE 0 END), 0)
+          FROM x a JOIN x b ON a.experiment_id = b.experiment_id
+          WHERE a.experiment_id = cp.experiment_id AND a.arm = cp.carm AND b.arm = cp.arm) AS u,
+         (SELECT sum(CAST(k AS DOUBLE) * k * k - k) FROM (
+            SELECT count(*) AS k FROM x WHERE x.experiment_id = cp.experiment_id AND x.arm IN (cp.carm, cp.arm)
+            GROUP BY v)) AS ties
+  FROM cp),
+s AS (
+  SELECT *, CAST(n_ctrl AS DOUBLE) * n_treat / 12 * ((n_ctrl + n_treat) + 1
+              - ties / nullif(CAST(n_ctrl + n_treat AS DOUBLE) * (n_ctrl + n_treat - 1), 0)) AS var,
+         u - CAST(n_ctrl AS DOUBLE) * n_treat / 2 AS d
+  FROM u),
+z AS (SELECT *, CASE WHEN n_ctrl > 0 AND n_treat > 0 AND var > 0
+                     THEN sign(d) * greatest(abs(d) - 0.5, 0) / sqrt(var) END AS z FROM s)
+SELECT experiment_id, arm, n_ctrl, n_treat, CASE WHEN n_ctrl > 0 AND n_treat > 0 THEN u ELSE 0.0 END AS u, z,
+       {two_sided_p_sql('z')} AS p_value
+FROM z"""
+
+_MEAN_TEST = """
+k AS (SELECT *, CASE WHEN nc >= 2 AND nt >= 2 THEN mc - mt END AS diff,
+             CASE WHEN nc >= 2 AND nt >= 2 AND sqrt(vc / nc + vt / nt) > 0 THEN sqrt(vc / nc + vt / nt) END AS se,
+             CASE WHEN nc >= 2 AND nt >= 2 AND mt <> 0 THEN (mc - mt) / mt END AS rel,
+             CASE WHEN nc >= 2 AND nt >= 2 AND mt <> 0
+                  THEN sqrt(vc / (nc * mt * mt) + mc * mc * vt / (nt * mt * mt * mt * mt)) END AS se_rel
+      FROM j),
+z AS (SELECT *, diff / se AS z FROM k)"""
+
+DELTA_METHOD_CI_SQL = _CAPPED + f""",
+mm AS (SELECT t.experiment_id, t.arm, c.arm AS carm, m.metric FROM experiment_arms t
+       JOIN experiment_arms c ON c.experiment_id = t.experiment_id AND c.is_control
+       JOIN experiment_metrics m ON m.experiment_id = t.experiment_id AND m.kind = 'mean'
+       WHERE NOT t.is_control),
+lv AS (SELECT experiment_id, arm, 'sum_gamerounds' AS metric, CAST(sum_gamerounds AS DOUBLE) AS x FROM units
+       UNION ALL SELECT experiment_id, arm, 'retention_1', retention_1_flag FROM units
+       UNION ALL SELECT experiment_id, arm, 'retention_7', retention_7_flag FROM units),
+mo AS (SELECT experiment_id, arm, metric, count(x) AS n, avg(x) AS mean, var_samp(x) AS var FROM lv GROUP BY ALL),
+j AS (SELECT mm.experiment_id, mm.arm, mm.metric, c.n AS nc, c.mean AS mc, c.var AS vc,
+             t.n AS nt, t.mean AS mt, t.var AS vt
+      FROM mm LEFT JOIN mo c ON c.experiment_id = mm.experiment_id AND c.arm = mm.carm AND c.metric = mm.metric
+      LEFT JOIN mo t ON t.experiment_id = mm.experiment_id AND t.arm = mm.arm AND t.metric = mm.metric),
+{_MEAN_TEST}
+SELECT experiment_id, arm, metric, diff, z, {two_sided_p_sql('z')} AS p_value, rel AS rel_diff,
+       rel - {Z_975} * se_rel AS rel_lo, rel + {Z_975} * se_rel AS rel_hi
+FROM z"""
+
+ROBUST_GUARDRAIL_TEST_SQL = _CAPPED + f""",
+mo AS (SELECT experiment_id, arm, count(sum_gamerounds_winsorized) AS n, avg(sum_gamerounds_winsorized) AS mean,
+              var_samp(sum_gamerounds_winsorized) AS var FROM capped GROUP BY ALL),
+caps2 AS (SELECT experiment_id, max(cap) AS cap FROM capped GROUP BY experiment_id),
+j AS (SELECT cp.experiment_id, cp.arm, c.n AS nc, c.mean AS mc, c.var AS vc, t.n AS nt, t.mean AS mt, t.var AS vt
+      FROM cp LEFT JOIN mo c ON c.experiment_id = cp.experiment_id AND c.arm = cp.carm
+      LEFT JOIN mo t ON t.experiment_id = cp.experiment_id AND t.arm = cp.arm),
+{_MEAN_TEST}
+SELECT z.experiment_id, z.arm, caps2.cap, mc AS mean_ctrl, mt AS mean_treat, diff, z, {two_sided_p_sql('z')} AS p_value,
+       CASE WHEN nc >= 2 AND nt >= 2 AND mc <> 0 THEN (mt - mc) / mc END AS lift
+FROM z LEFT JOIN caps2 ON z.experiment_id = caps2.experiment_id"""
+
+AA_SALT_CALIBRATION_SQL = f"""
+WITH {UNITS_CTE},
+s AS (SELECT 'aa' || CAST(i AS VARCHAR) AS salt FROM range(1, 101) t(i)),
+h AS (SELECT u.experiment_id, s.salt, u.retention_7_flag AS y,
+             CAST(('0x' || substr(md5(s.salt || ':' || CAST(u.userid AS VARCHAR)), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.5
+               AS is_a
+      FROM units u, s WHERE u.retention_7_flag IS NOT NULL),
+g AS (SELECT experiment_id, salt, count(*) FILTER (WHERE is_a) AS n_a, count(*) FILTER (WHERE NOT is_a) AS n_b,
+             coalesce(sum(y) FILTER (WHERE is_a), 0) AS s_a, coalesce(sum(y) FILTER (WHERE NOT is_a), 0) AS s_b
+      FROM h GROUP BY ALL),
+p AS (SELECT *, (s_a + s_b) / nullif(n_a + n_b, 0) AS pooled FROM g),
+z AS (SELECT *, CASE WHEN n_a > 0 AND n_b > 0 AND pooled > 0 AND pooled < 1
+                     THEN (s_a / n_a - s_b / n_b) / sqrt(pooled * (1 - pooled) * (1 / n_a + 1 / n_b)) END AS z FROM p)
+SELECT experiment_id, salt, n_a, n_b, CAST(s_a AS BIGINT) AS s_a, CAST(s_b AS BIGINT) AS s_b, z,
+       {two_sided_p_sql('z')} AS p_value, {two_sided_p_sql('z')} < 0.05 AS rejected
+FROM z"""
