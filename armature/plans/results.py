@@ -308,3 +308,6 @@ n AS (
   FROM b)
 SELECT batch_day, coalesce(fail, CASE WHEN copy = 1 THEN 'ok' ELSE 'repeat' END) AS reason, count(*) AS rows
 FROM n GROUP BY ALL"""
+
+# The daily review returns the arm summary of the clean units.
+DAILY_EXPERIMENT_REVIEW_SQL = ARM_SUMMARY_SQL

@@ -157,3 +157,13 @@ def unit_table_upsert(spark: SparkSession, root: str, out_dir: str | None = None
     if snapshot is None:
         return spark.createDataFrame([], U.UNITS_SCHEMA)
     return U.units_from_state(spark.read.parquet(snapshot))
+
+
+# After all batches the merged table equals a one-shot ingest of the export.
+def _unit_table_upsert_sql() -> str:
+    from armature.plans.results import INGEST_RESULTS_SQL
+
+    return INGEST_RESULTS_SQL
+
+
+UNIT_TABLE_UPSERT_SQL = _unit_table_upsert_sql()
