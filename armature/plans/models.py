@@ -8,6 +8,8 @@ with the executors rather than with one machine.
 * ``retention7_predictor``: probability of day-7 retention from rounds,
   day-1 retention, arm and profile, for covariate adjustment and targeting.
   A hash-based 20% holdout (MD5 of the user id) is never used for fitting.
+  Of the profile, platform and acquisition channel are used; country,
+  language and opt-in added noise without lifting holdout accuracy.
 * ``heterogeneous_effect_model``: per-user treatment effect of each
   treatment arm on day-7 retention. The arm enters the model as an
   indicator and through interactions with activity, so predicting the same
@@ -28,7 +30,7 @@ from armature.operators import units as U
 from armature.plans import common
 from armature.plans.segments import clean_country, clean_platform
 
-CATEGORICAL = ["experiment", "arm_key", "platform", "country", "channel", "language", "opt_in"]
+CATEGORICAL = ["experiment", "arm_key", "platform", "channel"]
 NUMERIC = ["log_rounds", "zero_rounds", "r1", "r1_missing", "rounds_missing"]
 
 
@@ -57,7 +59,7 @@ def unit_features(units: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(categorical: list[str], numeric: list[str], extra: list = (), reg: float = 0.01) -> Pipeline:
+def _pipeline(categorical: list[str], numeric: list[str], extra: list = (), reg: float = 0.05) -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical])
     cols = [f"{c}_vec" for c in categorical] + numeric + [e.getOutputCol() for e in extra]
