@@ -71,7 +71,8 @@ def poisson1_draw(u) -> Column:
     """Smallest k >= 0 with u < F(k), F the Poisson(1) distribution function.
 
     The thresholds F(0), F(1), ... are plan constants; 18 of them reach past
-    the largest possible draw (2^32 - 1) / 2^32.
+    the largest possible draw (2^32 - 1) / 2^32. ``u`` is compared with each
+    threshold in turn, so pass a projected column, not an expensive expression.
     """
     u = _col(u)
     expr = None

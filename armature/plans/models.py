@@ -29,6 +29,7 @@ from armature.functions import hash_uniform
 from armature.operators import units as U
 from armature.plans import common
 from armature.plans.segments import clean_country, clean_platform
+from armature.sources.tables import small
 
 CATEGORICAL = ["experiment", "arm_key", "platform", "channel"]
 NUMERIC = ["log_rounds", "zero_rounds", "r1", "r1_missing", "rounds_missing"]
@@ -98,7 +99,7 @@ def heterogeneous_effect_model(spark: SparkSession, root: str) -> DataFrame:
     units = common.clean_units(spark, root).where(F.col("retention_7_flag").isNotNull())
     frame = U.comparison_frame(t.experiment_arms)
     controls = frame.select("experiment_id", "control_arm").distinct()
-    feats = unit_features(units, t.players).join(controls, "experiment_id", "left")
+    feats = unit_features(units, t.players).join(small(controls), "experiment_id", "left")
     # the control arm of every experiment shares one key, the model's baseline
     treat_key = F.when(F.col("arm") == F.col("control_arm"), F.lit("control")).otherwise(F.col("arm_key"))
     feats = feats.withColumn("arm_key", treat_key).withColumn("label", F.col("retention_7_flag").cast("double"))
@@ -108,7 +109,8 @@ def heterogeneous_effect_model(spark: SparkSession, root: str) -> DataFrame:
     idx, enc, asm, lr = stages[:-3], stages[-3], stages[-2], stages[-1]
     asm.setInputCols(list(asm.getInputCols()) + ["arm_x_activity"])
     model = Pipeline(stages=[*idx, enc, act, inter, asm, lr]).fit(feats)
-    scenarios = feats.drop("arm_key").join(frame.select("experiment_id", F.col("arm").alias("t_arm")), "experiment_id")
+    treatments = small(frame.select("experiment_id", F.col("arm").alias("t_arm")))
+    scenarios = feats.drop("arm_key").join(treatments, "experiment_id")
     scenarios = scenarios.withColumn("treat_key", F.concat_ws(":", F.col("experiment_id").cast("string"), F.col("t_arm")))
     as_ctrl = model.transform(scenarios.withColumn("arm_key", F.lit("control"))).select(
         "experiment_id", "t_arm", "userid", vector_to_array("probability")[1].alias("p_ctrl")

@@ -12,6 +12,7 @@ from armature.operators import robust as R
 from armature.operators import units as U
 from armature.operators.inference import proportion_ztest
 from armature.plans import common
+from armature.sources.tables import small
 from armature.plans.sqlparts import UNITS_CTE, Z_975, two_sided_p_sql
 
 UNIT_COLUMNS = U.UNIT_COLUMNS
@@ -65,7 +66,9 @@ def bootstrap_ci(spark: SparkSession, root: str, replicates: int = 200, seed: in
     frame = _mean_frame(spark, root)
     values = U.long_values(common.clean_units(spark, root))
     wanted = frame.select("experiment_id", "metric").distinct()
-    values = values.join(wanted, ["experiment_id", "metric"], "left_semi")
+    # a small (experiment, metric) list: broadcast, so the expansion below runs
+    # in the scan partitions rather than in a few partitions keyed by experiment
+    values = values.join(small(wanted), ["experiment_id", "metric"], "left_semi")
     return R.bootstrap_diff(values, frame, replicates, seed)
 
 
