@@ -12,7 +12,7 @@ from armature.operators import robust as R
 from armature.operators import units as U
 from armature.operators.inference import proportion_ztest
 from armature.plans import common
-from armature.sources.tables import small
+from armature.sources.tables import small, spread
 from armature.plans.sqlparts import UNITS_CTE, Z_975, two_sided_p_sql
 
 UNIT_COLUMNS = U.UNIT_COLUMNS
@@ -124,7 +124,7 @@ def aa_salt_calibration(spark: SparkSession, root: str, salts: list[str] | None
     """
     salts = salts or AA_SALTS
     units = common.clean_units(spark, root).where(F.col("retention_7_flag").isNotNull())
-    rows = units.select(
+    rows = spread(units, "userid").select(
         "experiment_id", "userid", "retention_7_flag", F.explode(F.array(*[F.lit(s) for s in salts])).alias("salt")
     )
     u = hash_uniform(F.concat(F.col("salt"), F.lit(":"), F.col("userid").cast("string")))

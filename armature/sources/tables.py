@@ -48,3 +48,16 @@ def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` over all shuffle partitions before a row expansion.
+
+    Adaptive execution sizes post-shuffle partitions by their bytes, so a
+    compact frame of units can land in a single task; an expansion that
+    follows (bootstrap replicates, A/A salts) would then multiply its rows
+    inside that one task. A repartition to a fixed count is never coalesced,
+    so the expanded work runs on every core of the cluster.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
