@@ -87,22 +87,111 @@ def first_exposures(counted: DataFrame) -> DataFrame:
     )
 
 
+FRAGMENT_SCHEMA = (
+    "experiment_id bigint, userid bigint, part int, first_arm string, last_arm string, "
+    "switches bigint, arms array<string>"
+)
+
+
+def _run_fragments(batches):
+    """Per-user pieces of one range partition sorted by (experiment, user, time, id).
+
+    Yields one row per user run in the partition: its first and last arm, the
+    arm changes inside the run and its distinct arms. A run can continue
+    across Arrow batches, so the open run is carried to the next batch.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark import TaskContext
+
+    part = TaskContext.get().partitionId()
+    carry = None  # (experiment_id, userid, first_arm, last_arm, switches, arms)
+
+    def frame(rows):
+        cols = ["experiment_id", "userid", "first_arm", "last_arm", "switches", "arms"]
+        out = pd.DataFrame(rows, columns=cols)
+        out.insert(2, "part", part)
+        return out
+
+    for b in batches:
+        if b.empty:
+            continue
+        exp = b["experiment_id"].to_numpy()
+        usr = b["userid"].to_numpy()
+        arm = b["arm"].to_numpy(dtype=object)
+        starts = np.ones(len(b), dtype=bool)
+        starts[1:] = (exp[1:] != exp[:-1]) | (usr[1:] != usr[:-1])
+        changed = np.zeros(len(b), dtype=bool)
+        changed[1:] = ~starts[1:] & (arm[1:] != arm[:-1])
+        run = np.cumsum(starts) - 1
+        bounds = np.flatnonzero(starts)
+        ends = np.append(bounds[1:], len(b)) - 1
+        inner = np.bincount(run, weights=changed, minlength=len(bounds)).astype(np.int64)
+        rows = [
+            [exp[i], usr[i], arm[i], arm[j], int(k), sorted(set(arm[i : j + 1]))]
+            for i, j, k in zip(bounds, ends, inner)
+        ]
+        if carry is not None:
+            if (carry[0], carry[1]) == (rows[0][0], rows[0][1]):
+                head = rows[0]
+                step = int(carry[3] != head[2])
+                rows[0] = [carry[0], carry[1], carry[2], head[3], carry[4] + step + head[4],
+                           sorted(set(carry[5]) | set(head[5]))]
+            else:
+                yield frame([carry])
+        if len(rows) > 1:
+            yield frame(rows[:-1])
+        carry = rows[-1]
+    if carry is not None:
+        yield frame([carry])
+
+
+def exposure_switches(rows: DataFrame) -> DataFrame:
+    """Arm changes between consecutive exposures of each user, and the user's arms.
+
+    ``rows``: experiment_id, userid, exposed_ts, exposure_id, arm, with unique
+    ``exposure_id``. The rows are range-partitioned on the full order
+    (experiment, user, time, id): Spark samples the key distribution, so a
+    user with a large share of the log is split over many tasks instead of
+    being sorted in one. Each sorted partition yields per-user pieces, and
+    the pieces of a user are joined in partition order: a change at a piece
+    boundary counts when a piece's first arm differs from the previous
+    piece's last arm. The number of pieces per user is at most the number of
+    partitions, so the final grouping is bounded.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*USER_KEY, "exposed_ts", "exposure_id"]
+    ordered = (
+        rows.select(*order, "arm")
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+    )
+    pieces = ordered.mapInPandas(_run_fragments, FRAGMENT_SCHEMA)
+    g = pieces.groupBy(*USER_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("part", "first_arm", "last_arm"))).alias("_p"),
+        F.sum("switches").alias("_inner"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("arms")))).alias("_arms"),
+    )
+    later = F.slice("_p", 2, F.greatest(F.size("_p") - 1, F.lit(0)))
+    earlier = F.slice("_p", 1, F.greatest(F.size("_p") - 1, F.lit(0)))
+    steps = F.zip_with(later, earlier, lambda a, b: (a["first_arm"] != b["last_arm"]).cast("long"))
+    across = F.aggregate(steps, F.lit(0).cast("long"), lambda acc, x: acc + x)
+    return g.select(
+        *USER_KEY,
+        F.array_join("_arms", ",").alias("arms"),
+        (F.col("_inner") + across).alias("n_switches"),
+    )
+
+
 def exposure_contamination(counted: DataFrame, first: DataFrame) -> DataFrame:
     """Users exposed to two or more arms, with the arms and the number of switches.
 
-    Only users already known to be contaminated are ordered by time, so the
-    per-user window runs over a small subset of the log.
+    Only users already known to be contaminated reach the ordered pass
+    (``exposure_switches``), which splits heavy users over many tasks.
     """
     multi = first.where(F.col("n_arms") > 1).select(*USER_KEY, F.col("arm").alias("first_arm"))
     rows = counted.join(multi.select(*USER_KEY), USER_KEY, "left_semi")
-    w = Window.partitionBy(*USER_KEY).orderBy("exposed_ts", "exposure_id")
-    switched = rows.withColumn("_prev", F.lag("arm").over(w)).withColumn(
-        "_switch", (F.col("_prev").isNotNull() & (F.col("_prev") != F.col("arm"))).cast("long")
-    )
-    g = switched.groupBy(*USER_KEY).agg(
-        F.array_join(F.array_sort(F.collect_set("arm")), ",").alias("arms"),
-        F.sum("_switch").alias("n_switches"),
-    )
+    g = exposure_switches(rows)
     return g.join(multi, USER_KEY).select(*USER_KEY, "arms", "first_arm", "n_switches")
 
 

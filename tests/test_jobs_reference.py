@@ -36,7 +36,7 @@ def test_job_matches_reference(spark, data_root, mod, fn, sql):
     assert not problems, "\n".join(problems)
 
 
-@pytest.mark.parametrize("fn", ["experiment_scorecard", "launch_decision", "mann_whitney", "segment_srm"])
+@pytest.mark.parametrize("fn", ["experiment_scorecard", "launch_decision", "mann_whitney", "segment_srm", "exposure_contamination"])
 def test_odd_rows(spark, data_root, fn):
     root = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
     mod = next(m for m, f, _ in JOBS if f == fn)
