@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from armature.plans import analysis, exposure, results, robust, telemetry
+from armature.plans import adjusted, analysis, exposure, results, robust, telemetry
 
 
 def _plan(df) -> str:
@@ -19,7 +19,8 @@ def _formatted(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [analysis.experiment_scorecard, analysis.launch_decision, robust.mann_whitney, robust.bootstrap_ci,
-     exposure.first_exposures, telemetry.retention_curve, telemetry.event_unit_metrics],
+     exposure.first_exposures, telemetry.retention_curve, telemetry.event_unit_metrics,
+     adjusted.cuped_scorecard, adjusted.sequential_test],
     ids=lambda f: f.__name__,
 )
 def test_no_python_in_plan(spark, data_root, job):
@@ -47,3 +48,13 @@ def test_event_dedup_prunes_columns(spark, data_root):
     cols = re.search(r"ReadSchema: struct<(.*)>", plan).group(1)
     assert "device" not in cols and "active_experiments" not in cols
     assert "PushedFilters: [IsNotNull(event_ts)]" in plan
+
+
+@pytest.mark.parametrize("job", [adjusted.cuped_scorecard, adjusted.sequential_test], ids=lambda f: f.__name__)
+def test_adjusted_jobs_read_each_large_table_once(spark, data_root, job):
+    df = job(spark, os.path.join(data_root, "sf0.01"))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("player_results.parquet") == 1
+    assert final.count("game_events.parquet") <= 1
+    assert "CartesianProduct" not in final and "BroadcastNestedLoopJoin" not in final
