@@ -1,0 +1,38 @@
+"""Helpers shared by the training-data operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from armature.plans.workspace import run_dir
+from armature.sources.tables import table_path
+
+#: A word is a run of characters that are not ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table of a data folder, with whatever columns it has."""
+    return spark.read.parquet(table_path(root, name))
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Later steps start from the files, so a lost executor does not repeat the
+    steps before them.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_key(text: str | Column) -> Column:
+    """128-bit key of a text; NULL for NULL."""
+    return F.unhex(F.md5(text))
+
+
+def words(text: str | Column) -> Column:
+    """Number of words in a text, 0 for NULL."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

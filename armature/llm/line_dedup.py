@@ -1,0 +1,118 @@
+"""Delete later copies of line runs that repeat across or within documents.
+
+The lines of each document, as ids, form the text of a suffix array. Prefix
+doubling names every run of 1, 2, 4, ... lines, so that equal runs have equal
+names. The suffixes that share a prefix are one longest-common-prefix interval
+of the array; here an interval is the group of positions with the same name,
+so the array is never put in one global order, and a passage that a third of
+all documents share is only a large group, which Spark counts in parts.
+
+From each line the shortest run of at least ``min_words`` words is named, both
+forwards and backwards. Together, the named runs that have an earlier copy
+cover exactly the maximal repeated runs of that many words, however long.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from armature.llm.common import read, stored, words
+
+
+def _doubled(blocks: Column, step: int) -> Column:
+    """From the blocks of ``step`` lines, those of twice as many; NULL where the document ends."""
+    def pair(block: Column, i: Column) -> Column:
+        other = F.get(blocks, i + step)
+        return F.when(other.isNotNull(), F.struct(
+            F.xxhash64(block["name"], other["name"]).alias("name"), (block["words"] + other["words"]).alias("words"),
+            block["at"].alias("at")))
+    return F.transform(blocks, pair)
+
+
+def _shortest_runs(levels: Column, count: int, min_words: int, forwards: bool) -> Column:
+    """From every line, the shortest run with ``min_words`` words: first and last line, and name.
+
+    ``levels`` holds the blocks of 1, 2, 4, ... lines. A block is taken, the
+    longest first, while the run stays short of ``min_words``; one more line
+    completes the run.
+    """
+    steps = F.array(*[F.struct(F.lit(k).alias("level"), F.lit(1 << k).alias("lines")) for k in reversed(range(count))])
+    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("words"), F.lit(int(forwards)).cast("long").alias("name"))
+
+    def from_line(_: Column, i: Column) -> Column:
+        def block(level: Column, at: Column) -> Column:
+            return F.when(at >= 0, F.get(F.get(levels, level), at))
+
+        def longer(run: Column, step: Column) -> Column:
+            at = i + run["n"] if forwards else i - run["n"] - step["lines"] + 1
+            more = block(step["level"], at)
+            return F.when(more["words"] + run["words"] < min_words, F.struct(
+                (run["n"] + step["lines"]).alias("n"), (run["words"] + more["words"]).alias("words"),
+                F.xxhash64(run["name"], more["name"]).alias("name"))).otherwise(run)
+
+        def completed(run: Column) -> Column:
+            at = i + run["n"] if forwards else i - run["n"]
+            line = block(F.lit(0), at)
+            return F.when(line["words"] + run["words"] >= min_words, F.struct(
+                F.least(i, at).alias("first"), F.greatest(i, at).alias("last"),
+                F.xxhash64(run["name"], line["name"]).alias("name")))
+
+        return F.aggregate(steps, empty, longer, completed)
+
+    return F.filter(F.transform(F.get(levels, F.lit(0)), from_line), lambda run: run.isNotNull())
+
+
+def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Line runs of ``doc_id``, ``text`` rows that have an earlier copy.
+
+    Returns ``doc_id``, ``text_hash``, and the ``first`` and ``last`` line of
+    each run, from 0. Earlier means a smaller ``doc_id`` (NULL comes last),
+    then the order of text hashes, then of lines. Lines are compared without
+    the white space at their ends; blank lines belong to no run, but go with a
+    run around them. Runs may overlap.
+    """
+    line = F.split("text", "\n")
+    numbered = F.filter(F.transform(line, lambda x, i: F.struct(
+        F.xxhash64(F.btrim(x, F.lit(" \t\r\f\v"))).alias("name"), words(x).alias("words"), i.alias("at"))), lambda x: x["words"] > 0)
+    frame = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), numbered.alias("l0"))
+    count = max(1, (min_words - 1).bit_length())
+    for k in range(count - 1):
+        frame = frame.withColumn(f"l{k + 1}", _doubled(F.col(f"l{k}"), 1 << k))
+    runs = frame.withColumn("levels", F.array(*[f"l{k}" for k in range(count)])).select(
+        "doc_id", "text_hash", "l0", F.explode(F.concat(
+            *[_shortest_runs(F.col("levels"), count, min_words, forwards) for forwards in (True, False)])).alias("run"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "first")
+    runs = stored(runs.select("doc_id", "text_hash", F.get("l0", F.col("run.first"))["at"].alias("first"),
+                              F.get("l0", F.col("run.last"))["at"].alias("last"), F.col("run.name").alias("name")), "line-runs")
+    shared = runs.groupBy("name").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")
+    return runs.join(shared, "name").where(place > F.col("origin")).select("doc_id", "text_hash", "first", "last")
+
+
+def dedup_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Delete every repeated run of at least ``min_words`` words but its first copy.
+
+    Returns one row per row of ``docs``, whose columns are in the struct
+    ``doc``, with ``text`` (what is left; NULL stays NULL) and ``removed``
+    (the number of lines deleted). Repeated rows, equal in id and text, count
+    as one document and get the same text.
+    """
+    spans = (repeated_runs(docs.select("doc_id", "text"), min_words)
+             .groupBy(F.col("doc_id").alias("span_id"), F.col("text_hash").alias("span_hash"))
+             .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    gone = F.flatten(F.transform("spans", lambda x: F.sequence(x["first"], x["last"])))
+    lines = F.col("lines")
+    return (
+        docs.select(F.struct("*").alias("doc")).withColumn("hash", F.xxhash64("doc.text"))
+        .join(spans, F.col("doc.doc_id").eqNullSafe(F.col("span_id")) & (F.col("hash") == F.col("span_hash")), "left")
+        .withColumn("lines", F.when(F.col("spans").isNotNull(), F.split("doc.text", "\n")))
+        .withColumn("kept", F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone))
+        .select("doc", F.when(lines.isNull(), F.col("doc.text")).otherwise(
+                    F.array_join(F.transform("kept", lambda i: F.get(lines, i)), "\n")).alias("text"),
+                F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias("removed"))
+    )
+
+
+def dedup_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the line runs of 50 words or more that an earlier one has."""
+    return dedup_lines(read(spark, root, "documents").select("doc_id", "text")).select("doc.doc_id", "text", "removed")

@@ -1,0 +1,111 @@
+"""Words of many texts as arrays of 64-bit hashes, for use inside tasks.
+
+A word is a run of letters, digits and combining marks, in lower case. In
+scripts written without spaces every character is a word of its own.
+"""
+
+from __future__ import annotations
+
+import unicodedata
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+
+import numpy as np
+
+#: Characters whose texts are handled at once; a longer text is handled alone.
+CHUNK = 1 << 20
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_UNSPACED = [(0x0E00, 0x0EFF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit values (the finaliser of SplitMix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """For every code point: 0 between words, 1 within words, 2 a word by itself."""
+    kinds = np.fromiter((c.isalnum() or unicodedata.category(c)[0] == "M" for c in map(chr, range(0x110000))), np.uint8, 0x110000)
+    for first, last in _UNSPACED:
+        kinds[first : last + 1] *= 2
+    return kinds
+
+
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base, and of its inverse, modulo 2 to the 64."""
+    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
+    return tuple(np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n - 1, x)])) for x in (_BASE, inverse))
+
+
+def chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Consecutive texts in lists of about ``CHUNK`` characters; NULL becomes an empty text."""
+    part: list[str] = []
+    size = 0
+    for text in texts:
+        if part and size + len(text or "") > CHUNK:
+            yield part
+            part, size = [], 0
+        part.append(text or "")
+        size += len(part[-1])
+    if part:
+        yield part
+
+
+def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-case texts as one array of code points, each with a line feed after it, and where each begins."""
+    lower = [text.lower() for text in texts]
+    codes = np.frombuffer(("\n".join(lower) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
+    return codes, np.concatenate([[0], np.cumsum([len(text) + 1 for text in lower])])
+
+
+def word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First code point of each word, and the one after its last."""
+    kinds = character_kinds()[codes]
+    before = np.concatenate([[0], kinds[:-1]])
+    after = np.concatenate([kinds[1:], [0]])
+    starts = np.flatnonzero((kinds > 0) & ((before != 1) | (kinds == 2)))
+    ends = np.flatnonzero((kinds > 0) & ((after != 1) | (kinds == 2))) + 1
+    return starts, ends
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and the index at which each text's words begin.
+
+    Equal words have equal hashes wherever they stand.
+    """
+    codes, begins = code_points(texts)
+    starts, ends = word_bounds(codes)
+    # sums of code point times base to the power of its place; dividing by the
+    # power of the word's first place leaves a value that depends on the word only
+    up, down = _powers(1 << max(16, len(codes).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * up[: len(codes)])])
+    hashes = (sums[ends] - sums[starts]) * down[starts]
+    return mix(hashes), np.searchsorted(starts, begins)
+
+
+def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words; of all words together, if there are fewer."""
+    if not len(hashes):
+        return hashes
+    size = min(size, len(hashes))
+    out = np.zeros(len(hashes) - size + 1, np.uint64)
+    for i in range(size):
+        out = (out + hashes[i : len(hashes) - size + 1 + i]) * _BASE
+    return mix(out)
+
+
+def numbered(values: np.ndarray) -> np.ndarray:
+    """Make repeated values distinct by their occurrence number: a bag becomes a set."""
+    order = np.argsort(values, kind="stable")
+    ranked = values[order]
+    new = np.concatenate([[True], ranked[1:] != ranked[:-1]]) if len(values) else np.zeros(0, bool)
+    if new.all():
+        return values
+    at = np.arange(len(values))
+    occurrence = np.empty(len(values), np.uint64)
+    occurrence[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return np.where(occurrence > 0, mix(values + occurrence * _BASE), values)
