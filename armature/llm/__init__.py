@@ -1,5 +1 @@
-"""Operators that prepare text, pages and vectors for language-model training.
-
-Each module holds one operator with its general interface, and below it the
-job that applies the operator to a whole table of a data folder.
-"""
+"""Preparation of text corpora for language-model training, as Spark jobs."""

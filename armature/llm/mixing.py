@@ -1,147 +1,100 @@
-"""Mix sources to target weights by capped water-filling.
-
-Every source gets words in proportion to its weight. A source that would have
-to be repeated more than ``max_epochs`` times is held at that level, and what
-it leaves is shared among the others by weight, until no source is above its
-cap. The mix then repeats each document of a source as often as the source's
-target asks: some whole repetitions of all documents, and one more of the
-documents that come first in a seeded order. The document at the end of that
-order is taken in part, so that each source meets its target to the word.
+"""Mixing sources to target weights by capped water-filling.
+
+Every source is to give a share of the mix by its weight, but none more than
+``epochs`` times what it holds. Sources whose share exceeds that are held at
+their limit, and what they leave over is dealt to the others by weight, until
+no source is above its limit. The words of a source are then drawn as whole
+repetitions of all its documents, plus one more of a seeded sample of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from armature.llm.common import read, stored, words
+WORD = r"[^\x20\x09-\x0D]+"
+
 
+def word_count(text: Column) -> Column:
+    """Number of words, split at ASCII white space; 0 for a missing text."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)).cast("long"), F.lit(0).cast("long"))
 
-def fill_targets(sizes: DataFrame, share: float = 1.5, max_epochs: float = 2.0) -> DataFrame:
-    """Words to take from each source.
 
-    ``sizes`` has one row per source: ``source``, ``source_size`` and a
-    positive ``weight``. Together the targets make ``share`` times all sizes,
-    or ``max_epochs`` times, if that is less. Adds ``target``.
+def source_targets(sizes: DataFrame, total: float, epochs: float) -> DataFrame:
+    """Target words of each source of ``sizes`` (``source``, ``source_size``, ``weight``).
 
-    The level at which the water stands follows from one pass: ordered by how
-    soon they fill up, the sources before some point are full and the rest
-    share what remains. The window holds one row per source, not per document.
+    ``total`` is the mix's size over the size of all sources. Sources are filled
+    in order of how soon they reach their limit: the first one that doesn't
+    reach it at the level of those left sets the level for itself and the rest.
+    There is one row per source, not per document.
     """
-    size = F.col("source_size").cast("double")
-    soonest = Window.orderBy(size / F.col("weight"), "weight", "source")
-    up_to = soonest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    every = soonest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cap = size * max_epochs
-    level = (
-        sizes.withColumn("_cap", cap)
-        .withColumn("_total", F.sum(size).over(every) * share)
-        .withColumn("_full", F.sum("_cap").over(up_to) - F.col("_cap"))
-        .withColumn("_open", F.sum("weight").over(every) - F.sum("weight").over(up_to) + F.col("weight"))
-        # the level if exactly the sources before this one are full
-        .withColumn("_level", (F.col("_total") - F.col("_full")) / F.col("_open"))
-        .withColumn("_fits", F.col("_level") * F.col("weight") <= F.col("_cap"))
-        .withColumn("_level", F.min(F.when(F.col("_fits"), F.struct("_full", "_level"))).over(every)["_level"])
-    )
-    target = F.least(F.col("_cap"), F.coalesce(F.col("_level") * F.col("weight"), F.col("_cap")))
-    return level.select("source", "source_size", "weight", target.alias("target"))
-
-
-def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: float = 2.0,
-             seed: int = 17) -> DataFrame:
-    """Decide how many words of each document the mix takes.
-
-    ``docs`` has ``doc_id``, ``text`` and ``source``; ``weights`` has one row
-    per ``source`` (NULL is a source too) and its ``weight``. Returns ``docs``
-    with all its columns in the struct ``doc``, and ``size``, ``source_size``,
-    ``target``, ``whole`` (repetitions of the whole document) and ``taken``
-    (words of all repetitions, the last of which may be cut short).
-
-    A document without words, or with a NULL text, has size 0 and takes
-    nothing. Rows that tie in the seeded order, such as repeated rows, share
-    the last words in proportion to their size. An empty table gives an empty
-    mix.
+    everything = Window.partitionBy(F.lit(0))
+    order = everything.orderBy(F.col("limit") / F.col("weight"), "source")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    left = F.sum("source_size").over(everything) * total - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
+    weights = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
+    level = left / weights
+    return (sizes.withColumn("limit", F.col("source_size") * F.lit(float(epochs)))
+            .withColumn("turn", F.row_number().over(order)).withColumn("level", level)
+            .withColumn("turn", F.when(F.col("level") * F.col("weight") < F.col("limit"), F.col("turn")))
+            .withColumn("level", F.min_by("level", "turn").over(everything))
+            .withColumn("target", F.least("limit", F.coalesce(F.col("level") * F.col("weight"), F.col("limit"))))
+            .select("source", "source_size", "target"))
+
+
+def mixed(documents: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), total: float = 1.5,
+          epochs: float = 2.0, slices: int = 4096, seed: int = 7) -> DataFrame:
+    """``documents`` with ``size``, ``source_size``, ``target``, ``repeats`` and ``taken``.
+
+    Sources, ordered by code point with the missing source last, take the
+    weights in turn. ``taken`` is how many words the mix draws from a document:
+    ``repeats`` times all of them, and for the one document of a source at which
+    its target is met, a part of a further repetition. So each source gives its
+    target to the word. Documents without words give none. The draw depends only
+    on ids and texts, so reruns agree, and repeated rows are drawn one by one.
+
+    The order of a source's documents is that of a hash, cut into ``slices``:
+    a running sum over the slices, then one within each slice, so no task sorts
+    all documents of a large source. Columns of those names are replaced.
     """
-    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", "size"), 1)
-    sized = docs.select(F.struct("*").alias("doc")).withColumn("size", words("doc.text"))
-    thin = stored(sized.select(F.col("doc.source").alias("source"), "size", order.alias("at")), "mix-sizes")
-
-    # One more repetition goes to the documents before a cut. The slice of the
-    # order that holds the cut is found first; only its rows are then sorted.
-    in_slice = F.shiftright("at", 47)
-    slices = stored(thin.groupBy("source", in_slice.alias("slice")).agg(F.sum("size").alias("words")), "mix-slices")
-    sizes = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
-    targets = stored(
-        fill_targets(sizes.alias("s").join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")))
-                     .select("s.source", "source_size", "weight"), share, max_epochs)
-        .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
-                    .otherwise(0).cast("long"))
-        .withColumn("rest", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")),
-        "mix-targets")
-
-    before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    cut_slice = (
-        slices.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).alias("s")
-        .join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-        .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words")))
-        .select("t.source", "slice", (F.col("rest") - F.col("before")).alias("left"))
-    )
-    ties = (
-        thin.alias("d").join(cut_slice.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source"))
-                             & (in_slice == F.col("c.slice")))
-        .groupBy("c.source", "at").agg(F.sum("size").alias("words"), F.first("left").alias("left"))
-    )
-    earlier = Window.partitionBy("source").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (
-        ties.withColumn("left", F.col("left") - F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-        .where((F.col("left") >= 0) & (F.col("left") < F.col("words")))
-        .select(F.col("source").alias("cut_source"), F.col("at").alias("cut_at"),
-                (F.col("left") / F.col("words")).alias("cut_share"))
-    )
-    plan = stored(
-        targets.join(cut, F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source"), "mix-plan")
-
-    cut_at = F.col("cut_at")
-    once_more = (
-        F.when(cut_at.isNull(), F.when(F.col("rest") > 0, F.col("size")).otherwise(0))
-        .when(order < cut_at, F.col("size"))
-        .when(order == cut_at, F.floor(F.col("size") * F.col("cut_share")))
-        .otherwise(0)
-    )
-    return (
-        sized.join(plan, F.col("doc.source").eqNullSafe(F.col("source")))
-        .select("doc", "size", "source_size", "target", "whole",
-                (F.col("whole") * F.col("size") + once_more).cast("long").alias("taken"))
-    )
-
-
-def repeat_documents(mix: DataFrame) -> DataFrame:
-    """The mix itself: the documents of :func:`plan_mix`, each as often as it is taken.
-
-    Adds ``repetition``, from 1. A last repetition that is cut short holds the
-    first words of the text, white space included.
+    sized = (documents.withColumn("size", word_count(F.col("text")))
+             .withColumn("_draw", F.xxhash64("doc_id", "text", F.lit(seed)))
+             .withColumn("_slice", F.pmod(F.shiftright("_draw", 20), F.lit(slices))))
+    sums = sized.groupBy("source", "_slice").agg(F.sum("size").alias("_sum"))
+    by_code = Window.orderBy(F.col("source").asc_nulls_last())
+    cycle = F.array(*[F.lit(float(w)) for w in weights])
+    sources = (sums.groupBy("source").agg(F.sum("_sum").alias("source_size"))
+               .withColumn("weight", F.element_at(cycle, ((F.row_number().over(by_code) - 1) % len(weights) + 1).cast("int"))))
+    targets = source_targets(sources, total, epochs)
+    before = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sums.withColumn("_start", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+              .join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+              .select(F.col("source").alias("_source"), F.col("_slice").alias("_part"), "_start", "source_size", "target"))
+    inside = Window.partitionBy("source", "_slice").orderBy("_draw", "size").rowsBetween(Window.unboundedPreceding, -1)
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    more = F.round(F.col("target")).cast("long") - F.col("_whole") * F.col("source_size")
+    further = F.greatest(F.lit(0), F.least(F.col("size"), more - F.col("_start") - F.col("_within")))
+    keep = [c for c in documents.columns if c not in ("size", "source_size", "target", "repeats", "taken")]
+    return (sized.withColumn("_within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+            .drop("source_size", "target")
+            .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_part")))
+            .withColumn("_whole", whole).withColumn("_further", further)
+            .withColumn("repeats", F.col("_whole") + F.when((F.col("_further") == F.col("size")) & (F.col("size") > 0), 1).otherwise(0))
+            .withColumn("taken", F.col("_whole") * F.col("size") + F.col("_further"))
+            .select(*keep, "size", "source_size", "target", "repeats", "taken"))
+
+
+def drawn(mix: DataFrame) -> DataFrame:
+    """The mix itself: one row per repetition, with its number in ``repetition``.
+
+    The last, partial repetition of a source has its text cut after the last
+    word that the mix takes. Documents of which nothing is taken are absent.
     """
-    rest = F.col("taken") - F.col("whole") * F.col("size")
-    copies = F.col("whole") + F.when(rest > 0, 1).otherwise(0)
-    pieces = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.array_join(F.slice(pieces, F.lit(1), rest.cast("int")), "")
-    short = (F.col("repetition") > F.col("whole")) & (rest < F.col("size"))
-    return (
-        mix.where("taken > 0")
-        .withColumn("repetition", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
-        .withColumn("doc", F.col("doc").withField("text", F.when(short, cut).otherwise(F.col("doc.text"))))
-    )
-
-
-def cyclic_weights(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0)) -> DataFrame:
-    """Weights for the sources of ``docs`` in code-point order, NULL last, repeating ``weights``."""
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return docs.select("source").distinct().select(
-        "source", F.element_at(F.array(*map(F.lit, weights)), (rank % len(weights) + 1).cast("int")).alias("weight"))
-
-
-def mix_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How much of every document a mix of all sources takes, at 150% of all words and two epochs at most."""
-    docs = read(spark, root, "documents")
-    return plan_mix(docs.select("doc_id", "source", "text"), cyclic_weights(docs)).select(
-        "doc.doc_id", "size", "source_size", "target", "taken")
+    part = F.col("taken") - F.col("repeats") * F.col("size")
+    words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
+    start = F.concat_ws("", F.slice(words, F.lit(1), (part + lead).cast("int")))
+    count = (F.col("repeats") + F.when(part > 0, 1).otherwise(0)).cast("int")
+    return (mix.where("taken > 0")
+            .withColumn("repetition", F.explode(F.sequence(F.lit(1), count)))
+            .withColumn("text", F.when(F.col("repetition") > F.col("repeats"), start).otherwise(F.col("text"))))
