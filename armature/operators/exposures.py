@@ -214,5 +214,5 @@ def assign_arms(units: DataFrame, experiments: DataFrame, arms: DataFrame) -> Da
     u = hash_uniform(F.concat(F.col("salt"), F.lit(":"), F.col("userid").cast("string")))
     out = units.join(design, "experiment_id").withColumn("u", u)
     hit = F.filter("_arms", lambda a: F.col("u") < a["cum"])
-    chosen = F.coalesce(F.element_at(hit, 1)["arm"], F.element_at("_arms", -1)["arm"])
+    chosen = F.coalesce(F.get(hit, F.lit(0))["arm"], F.element_at("_arms", -1)["arm"])
     return out.select("experiment_id", "userid", "u", chosen.alias("assigned_arm"))

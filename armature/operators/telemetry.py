@@ -37,10 +37,16 @@ def dedup_earliest(df: DataFrame, key: str, order: str, cols: Sequence[str] | No
     return g.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def clean_events(events: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Deduplicated events with a usable time and a normalised event type."""
+def clean_events(events: DataFrame, cols: Sequence[str] | None = None, event_type: str | None = None) -> DataFrame:
+    """Deduplicated events with a usable time and a normalised event type.
+
+    With ``event_type`` only events of that type, which copies share, reach the
+    shuffle of the deduplication.
+    """
     cols = list(cols) if cols is not None else list(events.columns)
     usable = events.where(F.col("event_ts").isNotNull())
+    if event_type is not None:
+        usable = usable.where(clean_label("event_type") == event_type)
     d = dedup_earliest(usable, "event_id", "received_ts", cols)
     if "event_type" in d.columns:
         d = d.withColumn("event_type", clean_label("event_type"))

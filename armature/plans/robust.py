@@ -195,7 +195,7 @@ s AS (
   FROM u),
 z AS (SELECT *, CASE WHEN n_ctrl > 0 AND n_treat > 0 AND var > 0
                      THEN sign(d) * greatest(abs(d) - 0.5, 0) / sqrt(var) END AS z FROM s)
-SELECT experiment_id, arm, n_ctrl, n_treat, CASE WHEN n_ctrl > 0 AND n_treat > 0 THEN u ELSE 0.0 END AS u, z,
+SELECT experiment_id, arm, n_ctrl, n_treat, CASE WHEN n_ctrl > 0 AND n_treat > 0 AND var > 0 THEN u ELSE 0.0 END AS u, z,
        {two_sided_p_sql('z')} AS p_value
 FROM z"""
 

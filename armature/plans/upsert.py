@@ -25,7 +25,6 @@ from armature.functions import encode_flag, utc_date
 from armature.operators import units as U
 from armature.plans import common
 from armature.plans.workspace import run_dir
-from armature.sources.files import path_exists
 from armature.sources.tables import small
 
 RAW_COLUMNS = ["experiment_id", "userid", "version", "sum_gamerounds", "retention_1", "retention_7", "loaded_at"]
@@ -78,23 +77,32 @@ def _marker_dir(out_dir: str) -> str:
     return os.path.join(out_dir, "applied")
 
 
-def _applied_days(spark: SparkSession, out_dir: str) -> list[str]:
+def _applied(spark: SparkSession, out_dir: str) -> tuple[int, dict[str, str]]:
+    """Number of the latest snapshot, and of each merged day the content it last had."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(_marker_dir(out_dir))
     fs = p.getFileSystem(conf)
     if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+        return 0, {}
+    marks = sorted(s.getPath().getName().split("_") for s in fs.listStatus(p))
+    return int(marks[-1][0]) if marks else 0, {day: content for _, day, content in marks}
 
 
-def _mark_applied(spark: SparkSession, out_dir: str, day: str) -> None:
+def _mark_applied(spark: SparkSession, out_dir: str, step: int, day: str, content: str) -> None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(_marker_dir(out_dir), day))
+    p = jvm.org.apache.hadoop.fs.Path(os.path.join(_marker_dir(out_dir), f"{step:08d}_{day}_{content}"))
     p.getFileSystem(conf).create(p, True).close()
 
 
+def _day_contents(accepted: DataFrame) -> dict[str, str]:
+    """A fingerprint of each day's rows: their number and the sum of their hashes."""
+    total = F.sum(F.xxhash64(*accepted.columns).cast("decimal(38,0)"))
+    rows = accepted.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n"), total.alias("h")).collect()
+    return {str(r["batch_day"]): f"{r['n']}x{int(r['h']) % 2**64:x}" for r in rows}
+
+
 def merge_batch(state: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
     """New state after merging encoded batch rows into ``state``."""
     rows = batch_rows if state is None else U.state_as_rows(state).unionByName(batch_rows)
@@ -110,29 +118,27 @@ def apply_batches(
 ) -> str | None:
     """Merge accepted rows batch by batch (by ``batch_day``), resuming from markers.
 
-    ``accepted`` holds raw rows that passed validation, with ``batch_day``.
-    Returns the path of the latest state snapshot. ``stop_after`` applies at
-    most that many new batches (to stop a run part-way; a later call resumes).
+    ``accepted`` holds raw rows that passed validation, with ``batch_day``. A day
+    is merged when its rows differ from those it had when last merged, so days
+    may arrive late and in any order, and rows added to a merged day are not
+    lost; merging known rows again changes nothing. Snapshots are numbered in
+    the order of the merges. Returns the path of the latest one. ``stop_after``
+    applies at most that many batches (a later call resumes).
     """
-    if days is None:
-        days = sorted(str(r[0]) for r in accepted.select("batch_day").distinct().collect())
-    applied = set(_applied_days(spark, out_dir))
-    last = max(applied) if applied else None
-    done = 0
-    for day in days:
-        if day in applied:
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        state = spark.read.parquet(os.path.join(out_dir, "state", last)) if last else None
+    contents = _day_contents(accepted)
+    step, applied = _applied(spark, out_dir)
+    open_days = [d for d in sorted(contents) if (days is None or d in days) and applied.get(d) != contents[d]]
+    for day in open_days[:stop_after]:
+        state = spark.read.parquet(_snapshot(out_dir, step)) if step else None
         batch = accepted.where(F.col("batch_day") == F.lit(day).cast("date"))
-        new_state = merge_batch(state, U.encoded_rows(batch))
-        snap = os.path.join(out_dir, "state", day)
-        new_state.write.mode("overwrite").parquet(snap)
-        _mark_applied(spark, out_dir, day)
-        last = day
-        done += 1
-    return os.path.join(out_dir, "state", last) if last else None
+        step += 1
+        merge_batch(state, U.encoded_rows(batch)).write.mode("overwrite").parquet(_snapshot(out_dir, step))
+        _mark_applied(spark, out_dir, step, day, contents[day])
+    return _snapshot(out_dir, step) if step else None
+
+
+def _snapshot(out_dir: str, step: int) -> str:
+    return os.path.join(out_dir, "state", f"{step:08d}")
 
 
 def unit_table_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -148,10 +154,8 @@ def unit_table_upsert(spark: SparkSession, root: str, out_dir: str | None = None
     t = common.tables(spark, root)
     raw, arms = t.player_results, t.experiment_arms
     quarantine = os.path.join(out_dir, "quarantine_unknown_arm")
-    if not path_exists(spark, quarantine):
-        U.unknown_arm_rows(raw, arms).withColumn("batch_day", utc_date("loaded_at")).write.mode(
-            "overwrite"
-        ).parquet(quarantine)
+    unknown = U.unknown_arm_rows(raw, arms).withColumn("batch_day", utc_date("loaded_at"))
+    unknown.write.mode("overwrite").parquet(quarantine)
     accepted = U.valid_result_rows(raw, arms).withColumn("batch_day", utc_date("loaded_at"))
     snapshot = apply_batches(spark, accepted, out_dir)
     if snapshot is None:
