@@ -82,11 +82,11 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 counts += np.bincount(buckets, minlength=BUCKETS)
             if seen := counts.sum():
                 used = np.flatnonzero(counts)
-                rows.append((language, used.astype(np.int32), (counts[used] / seen).astype(np.float32)))
+                rows.append((language, used.astype(np.uint16).tobytes(), (counts[used] / seen).astype(np.float32).tobytes()))
         yield pd.DataFrame(rows, columns=["lang", "buckets", "shares"])
 
 
-def train(documents: DataFrame, per_language: int = 1000, dimensions: int = 8, rounds: int = 3,
+def train(documents: DataFrame, per_language: int = 600, dimensions: int = 8, rounds: int = 3,
           rate: float = 2.0, rejected: float = 0.001, seed: int = 17) -> LanguageModel:
     """Fit on about ``per_language`` labelled documents of each language.
 
@@ -103,13 +103,16 @@ def train(documents: DataFrame, per_language: int = 1000, dimensions: int = 8, r
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0), 0.0)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1e6
     share = F.create_map(*[F.lit(x) for k, n in sorted(counts.items()) for x in (k, min(1.0, per_language / n))])
-    sample = (known.where(draw < share[F.col("lang")])
+    chosen = (known.where(draw < share[F.col("lang")])
               .withColumn("draw", F.xxhash64("doc_id", "text", F.lit(seed)))
-              .orderBy("draw", "lang").limit(2 * per_language * len(counts)).select("lang", "text"))
-    bags = sample.mapInPandas(_bags, "lang string, buckets array<int>, shares array<float>").toPandas()
+              .orderBy("draw", "lang").limit(2 * per_language * len(counts)))
+    # Spread again after the sort, which leaves one partition.
+    bags = chosen.select("lang", "text").repartition(len(counts) * 4).mapInPandas(_bags, "lang string, buckets binary, shares binary").toPandas()
     languages = sorted(set(bags["lang"]))
     label = bags["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()
-    data = list(zip(map(np.asarray, bags["buckets"]), map(np.asarray, bags["shares"]), label, strict=True))
+    data = [(np.frombuffer(b, np.uint16), np.frombuffer(w, np.float32), y)
+            for b, w, y in zip(bags["buckets"], bags["shares"], label, strict=True)]
+    data.sort(key=lambda x: (x[2], x[0].tobytes()))
     rng = np.random.default_rng(seed)
     data = [data[i] for i in rng.permutation(len(data))]
     cut = max(1, len(data) * 4 // 5)
