@@ -115,11 +115,21 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(page: str | None, weights: Weights) -> str:
-    """The article's text: blocks in page order, joined by one space; empty if there is none."""
+    """The article's text: blocks in page order, joined by one space; empty if there is none.
+
+    Where a page marks its article, words outside the mark take from the score.
+    """
     parts = pieces(page or "")
-    scores = [0.0 if p.aside and not p.tag else p.words * weights.word if not p.tag else
-              0.0 if p.tag.strip("/") in INLINE else weights.tags.get(p.tag, weights.tag) for p in parts]
-    start, end = best_stretch(scores)
+    marks = any(p.marked and p.words and not p.aside for p in parts)
+
+    def score(p: Piece) -> float:
+        if p.aside or (p.tag and p.tag.strip("/") in INLINE):
+            return 0.0
+        if p.tag:
+            return weights.tags.get(p.tag, weights.tag)
+        return p.words * (weights.word if p.marked or not marks else -weights.word)
+
+    start, end = best_stretch([score(p) for p in parts])
     text = "".join(p.text if not p.tag else "" if p.tag.strip("/") in INLINE else " "
                    for p in parts[start:end] if not (p.aside and not p.tag))
     return " ".join(text.split())
@@ -132,7 +142,7 @@ def _tag_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             parts = pieces(page)
             inside = sum(p.words for p in parts if p.marked and not p.aside)
             if inside:
-                rows += [(p.tag, p.marked and not p.aside, p.words) for p in parts]
+                rows += [(p.tag, p.marked, p.words) for p in parts if not p.aside]
         frame = pd.DataFrame(rows, columns=["tag", "inside", "words"])
         yield frame.groupby(["tag", "inside"], as_index=False).agg(n=("words", "size"), words=("words", "sum"))
 

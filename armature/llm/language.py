@@ -152,8 +152,8 @@ def _descend(data, languages: int, dimensions: int, rounds: int, rate: float, rn
     return embeddings @ output, bias
 
 
-def identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row of ``documents`` with a struct ``language``: ``name``, ``score``, ``accepted``.
+def identified(documents: DataFrame, model: LanguageModel, column: str = "language") -> DataFrame:
+    """Every row of ``documents`` with a struct ``column``: ``name``, ``score``, ``accepted``.
 
     A text that is missing or has no letter is ``und`` with score 0 and not
     accepted. Only the text is read, whole; rows, repeated or not, are kept.
@@ -167,7 +167,7 @@ def identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame([(name, p, name != UNKNOWN and p >= m.cutoff) for name, p in found],
                             columns=["name", "score", "accepted"])
 
-    return documents.withColumn("language", named(F.col("text")))
+    return documents.withColumn(column, named(F.col("text")))
 
 
 def held_out(doc_id: str | Column = "doc_id", parts: int = 5) -> Column:

@@ -85,7 +85,8 @@ def repeated_lines(documents: DataFrame, least: int = 5) -> DataFrame:
     shared = stored(single.union(double).select("depth", "rank", "end_rank", "doc_id", "row", "at"), "intervals")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "at")
     interval = ["depth", "rank", "end_rank"]
-    firsts = shared.groupBy(*interval).agg(F.min(place).alias("first"))
+    # Written out, so that the join below can split an interval that many documents are in.
+    firsts = stored(shared.groupBy(*interval).agg(F.min(place).alias("first")), "firsts")
     later = shared.join(firsts, interval).where(place != F.col("first"))
     gone = (later.select("row", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("depth") - 1)).alias("at"))
             .groupBy("row").agg(F.collect_set("at").alias("places")))
@@ -93,12 +94,12 @@ def repeated_lines(documents: DataFrame, least: int = 5) -> DataFrame:
     return gone.join(sequences.select("row", "lines"), "row").select("row", numbers.alias("repeated"))
 
 
-def without_repeats(documents: DataFrame, least: int = 5) -> DataFrame:
-    """``documents`` with repeated runs deleted from ``text``, and ``deleted_lines``, how many lines went.
+def without_repeats(documents: DataFrame, least: int = 5, column: str = "deleted_lines") -> DataFrame:
+    """``documents`` with repeated runs deleted from ``text``, and in ``column`` how many lines went.
 
     All rows stay; a text of which nothing is left is empty and a missing one
     stays missing. Rows that repeat an id and a text are one document and are
-    cleaned alike. A column called ``deleted_lines`` is replaced.
+    cleaned alike.
     """
     marked = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
     found = repeated_lines(documents, least).select(F.col("row").alias("_row"), F.col("repeated").alias("_repeated"))
@@ -108,5 +109,5 @@ def without_repeats(documents: DataFrame, least: int = 5) -> DataFrame:
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.coalesce(F.get("_flags", i), F.lit(False)))
     return (marked.join(found, "_row", "left").withColumn("_flags", flags)
             .withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-            .withColumn("deleted_lines", F.coalesce(F.size("_repeated"), F.lit(0)))
-            .select(*[c for c in documents.columns if c != "deleted_lines"], "deleted_lines"))
+            .withColumn(column, F.coalesce(F.size("_repeated"), F.lit(0)))
+            .select(*[c for c in documents.columns if c != column], column))
