@@ -17,12 +17,12 @@ from armature.sources.tables import table_path
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised."""
     model = language.train(docs)
-    return language.identified(docs, model).where("language.accepted").select(*docs.columns)
+    return language.identified(docs, model, "_language").where("_language.accepted").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that earlier ones have; those with nothing left go."""
-    cleaned = line_runs.without_repeats(docs).where(r"deleted_lines = 0 or text rlike '[^\\s]'")
+    cleaned = line_runs.without_repeats(docs, column="_deleted").where(r"_deleted = 0 or text rlike '[^\\s]'")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
