@@ -160,9 +160,9 @@ def learn_weights(pages: DataFrame, sample: int = 2000, seed: int = 5) -> Weight
     counts = (chosen.mapInPandas(_tag_counts, "tag string, inside boolean, n long, words long")
               .groupBy("tag", "inside").agg(F.sum("n").alias("n")).where("tag <> ''")
               .orderBy(F.desc("n"), "tag").limit(10_000).collect())
-    seen: dict[str, list[int]] = {}
+    seen: dict[str, list[float]] = {}
     for r in counts:
-        seen.setdefault(r["tag"], [1, 1])[int(r["inside"])] += r["n"]
+        seen.setdefault(r["tag"], [0.1, 1.0])[int(r["inside"])] += r["n"]
     return Weights(tags={t: -max(0.01, 100 * (out / (out + inside)) ** 2) for t, (out, inside) in seen.items()})
 
 

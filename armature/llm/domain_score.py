@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from armature.llm.words import mixed, word_hashes
 
 WORDS_AT_ONCE = 1_000_000
+# Stands for every word outside the vocabulary.
+UNKNOWN = np.uint64(0)
 
 
 def bigrams(words: np.ndarray) -> np.ndarray:
@@ -57,11 +59,19 @@ class Models:
         return len(words), float(target), float(background)
 
 
-def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often words (size 1) and pairs (size 2) occur, summed over a million words at a time."""
+def _counts(batches: Iterator[pd.DataFrame], vocabulary: np.ndarray | None) -> Iterator[pd.DataFrame]:
+    """How often words (size 1) occur, and with a sorted ``vocabulary`` also pairs of its words (size 2).
+
+    Counts are summed over a million words at a time.
+    """
     def summed(texts: list[tuple[np.ndarray, bool]]) -> Iterator[pd.DataFrame]:
-        for size in (1, 2):
-            grams = [w if size == 1 else bigrams(w) for w, _ in texts]
+        for size in (1,) if vocabulary is None else (1, 2):
+            grams = []
+            for words, _ in texts:
+                known = np.ones(len(words), bool)
+                if vocabulary is not None:
+                    known = vocabulary[np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)] == words
+                grams.append(np.where(known, words, UNKNOWN) if size == 1 else bigrams(words)[known[1:] & known[:-1]])
             keys, at = np.unique(np.concatenate(grams), return_inverse=True)
             wanted = np.repeat([x for _, x in texts], [len(g) for g in grams])
             yield pd.DataFrame({"size": size, "gram": keys.view(np.int64), "everywhere": np.bincount(at, minlength=len(keys)),
@@ -81,26 +91,42 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from summed(texts)
 
 
-def fit(documents: DataFrame, rare: int = 4_000_000, smoothing: float = 50.0) -> Models:
-    """Models of the texts marked ``wanted`` and of all texts of ``documents`` (``text``, ``wanted``).
+def _total(documents: DataFrame, vocabulary: np.ndarray | None, least: float) -> pd.DataFrame:
+    """Counts of the grams that occur ``least`` times; the rest of each size is summed up under one key."""
+    known = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    often = F.col("everywhere") >= least
+    sums = [F.sum(c).alias(c) for c in ("everywhere", "wanted")]
+    return (documents.select("text", "wanted")
+            .mapInPandas(lambda batches: _counts(batches, known.value), "size int, gram long, everywhere long, wanted long")
+            .groupBy("size", "gram").agg(*sums)
+            .groupBy("size", often.alias("often"), F.when(often, F.col("gram")).otherwise(0).alias("gram")).agg(*sums).toPandas())
+
+
+def fit(documents: DataFrame, wanted: DataFrame, rare: int = 4_000_000, smoothing: float = 50.0) -> Models:
+    """Models of the texts of ``documents`` whose ``doc_id`` is in ``wanted``, and of all its texts.
 
     Every word of every text is counted. The vocabulary holds the words, and
     the models the pairs, that occur at least once in ``rare`` characters of the
     corpus: at most ``rare`` of them, however large it is, which bounds what is
     sent to the tasks. Rarer words count as one unknown word, and rarer pairs
-    fall back on their words.
+    fall back on their words. As a frequent pair has two frequent words, pairs
+    are counted in a second pass, and only those of the vocabulary.
     """
     length = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    counted = (documents.select("text", "wanted").mapInPandas(_counts, "size int, gram long, everywhere long, wanted long")
-               .groupBy("size", "gram").agg(F.sum("everywhere").alias("everywhere"), F.sum("wanted").alias("wanted")))
-    often = F.col("everywhere") >= max(2, length / rare)
-    # The rest of each size is summed up under one key.
-    found = (counted.groupBy("size", often.alias("often"), F.when(often, F.col("gram")).otherwise(0).alias("gram"))
-             .agg(F.sum("everywhere").alias("everywhere"), F.sum("wanted").alias("wanted")).toPandas())
+    least = max(2, length / rare)
+    words = _total(documents.select("text", F.lit(False).alias("wanted")), None, least)
+    vocabulary = np.sort(words[words["often"]]["gram"].to_numpy(np.int64).view(np.uint64))
+    if not len(vocabulary):
+        empty = np.zeros((2, 0))
+        return Models(vocabulary, empty, vocabulary, empty, np.zeros(2), smoothing)
+    # Labels grow with the corpus, so they are joined by key at any size.
+    ids = wanted.select("doc_id").distinct().withColumn("wanted", F.lit(True)).hint("merge")
+    marked = documents.select("doc_id", "text").join(ids, "doc_id", "left").select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+    found = _total(marked, vocabulary, least)
     tables = []
     for size in (1, 2):
-        part = found[(found["size"] == size) & found["often"]]
-        keys = part["gram"].to_numpy().view(np.uint64)
+        part = found[(found["size"] == size) & found["often"] & (found["gram"] != 0)]
+        keys = part["gram"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
         tables += [keys[order], part[["wanted", "everywhere"]].to_numpy().T[:, order].astype(float)]
     totals = found[found["size"] == 1][["wanted", "everywhere"]].sum().to_numpy().astype(float)

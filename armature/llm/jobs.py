@@ -70,16 +70,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much nearer each document is to those labelled good than to the whole corpus."""
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     good = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-            .select("doc_id", (F.expr("quality = 1 and toxic = 0")).alias("wanted")))
-    marked = documents.select("doc_id", "text").join(good, "doc_id", "left").select(
-        "text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    return domain_score.scored(documents, domain_score.fit(marked)).select("doc_id", "loss.*")
-
-
-def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal data replaced; the key comes from the session's settings."""
-    key = spark.conf.get("spark.armature.surrogateKey", "armature")
-    return surrogates.pseudonymised(table(spark, folder, "documents"), key).select("doc_id", "replaced", "text")
+            .where("quality = 1 and toxic = 0"))
+    return domain_score.scored(documents, domain_score.fit(documents, good)).select("doc_id", "loss.*")
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:

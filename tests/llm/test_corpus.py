@@ -178,11 +178,12 @@ def test_main_text_of_pages(spark):
 
 def test_wanted_texts_score_lower(spark):
     texts = [" ".join(random.Random(i).choices(words(1 + i % 2, 30), k=60)) for i in range(60)] + [None, "", "?"]
-    docs = documents(spark, texts).withColumn("wanted", F.expr("doc_id % 2 = 0 and doc_id < 40"))
-    got = {r["doc_id"]: r["loss"] for r in domain_score.scored(docs, domain_score.fit(docs)).collect()}
+    docs = documents(spark, texts)
+    wanted = docs.where("doc_id % 2 = 0 and doc_id < 40")
+    got = {r["doc_id"]: r["loss"] for r in domain_score.scored(docs, domain_score.fit(docs, wanted)).collect()}
     assert max(got[i]["difference"] for i in range(40, 60, 2)) < min(got[i]["difference"] for i in range(41, 60, 2))
     assert all(tuple(got[i]) == (0, 0.0, 0.0, 0.0) for i in (60, 61, 62))
-    assert domain_score.scored(docs, domain_score.fit(docs.limit(0))).first()["loss"]["target"] == 0.0
+    assert domain_score.scored(docs, domain_score.fit(docs.limit(0), wanted)).first()["loss"]["target"] == 0.0
 
 
 def test_surrogates_keep_form_and_identity(spark):
