@@ -27,6 +27,28 @@ def bigrams(words: np.ndarray) -> np.ndarray:
     return mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
 
 
+class Places:
+    """Where hashes stand in a sorted list of them, looked up by their first bits."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = len(keys).bit_length() + 3
+        self.shift = np.uint64(64 - bits)
+        counts = np.bincount((keys >> self.shift).astype(np.int64), minlength=1 << bits)
+        self.first = (np.cumsum(counts) - counts).astype(np.int32)
+        self.most = int(counts.max())
+        self.keys = np.pad(keys, (0, self.most + 1))
+        self.size = len(keys)
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each hash; the length of the list if it isn't there."""
+        at = self.first.take((wanted >> self.shift).view(np.int64))
+        out = np.full(len(wanted), self.size)
+        for k in range(self.most):
+            same = np.flatnonzero(self.keys.take(at + k) == wanted)
+            out[same] = at[same] + k
+        return np.minimum(out, self.size)
+
+
 @dataclass
 class Models:
     """Sorted hashes of words and pairs, and their counts in the wanted texts (0) and in all (1)."""
@@ -38,25 +60,28 @@ class Models:
     totals: np.ndarray
     smoothing: float
 
-    @staticmethod
-    def _look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, counts[:, at], 0)
+    def __post_init__(self):
+        unknown = self.totals - self.word_counts.sum(axis=1)
+        counts = np.column_stack([self.word_counts, unknown])
+        # The last entry of each table is for what the model doesn't hold.
+        self.alone = (counts + 1) / (self.totals[:, None] + len(self.words) + 1)
+        self.before = np.pad(self.word_counts, ((0, 0), (0, 1))) + self.smoothing
+        self.together = np.pad(self.pair_counts, ((0, 0), (0, 1)))
+        # Row by row in memory: else every look-up copies a whole row first.
+        self.alone, self.before, self.together = map(np.ascontiguousarray, (self.alone, self.before, self.together))
+        self.word_places, self.pair_places = Places(self.words), Places(self.pairs)
 
     def losses(self, text: str | None) -> tuple[int, float, float]:
         """Words of the text and its loss per word, in nats, under both models."""
         words = word_hashes(text)
         if not len(words) or not len(self.words):
             return len(words), 0.0, 0.0
-        alone = self._look_up(self.words, self.word_counts, words)
-        unknown = self.totals - self.word_counts.sum(axis=1)
-        size = len(self.words) + 1
-        p = (np.where(alone.any(axis=0), alone, unknown[:, None]) + 1) / (self.totals[:, None] + size)
-        if len(words) > 1 and len(self.pairs):
-            both = self._look_up(self.pairs, self.pair_counts, bigrams(words))
-            p[:, 1:] = (both + self.smoothing * p[:, 1:]) / (alone[:, :-1] + self.smoothing)
-        target, background = -np.log(p).mean(axis=1)
-        return len(words), float(target), float(background)
+        at, pairs, out = self.word_places.of(words), self.pair_places.of(bigrams(words)), []
+        for alone, before, together in zip(self.alone, self.before, self.together, strict=True):
+            p = alone.take(at)
+            p[1:] = (together.take(pairs) + self.smoothing * p[1:]) / before.take(at[:-1])
+            out.append(-float(np.log(p).mean()))
+        return len(words), *out
 
 
 def _counts(batches: Iterator[pd.DataFrame], vocabulary: np.ndarray | None) -> Iterator[pd.DataFrame]:
