@@ -8,10 +8,10 @@ import os
 
 import pytest
 
-from armature.plans import adjusted, analysis, exposure, results, robust, segments, summaries, telemetry, upsert
+from armature.plans import adjusted, analysis, behaviour, exposure, overview, results, robust, segments, summaries, telemetry, upsert
 from reference import compare
 
-MODULES = [adjusted, results, upsert, analysis, robust, summaries, segments, exposure, telemetry]
+MODULES = [adjusted, results, upsert, analysis, robust, summaries, segments, exposure, telemetry, behaviour, overview]
 SLOW = {"unit_table_upsert"}
 
 
