@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armature.functions import hash_uniform
-from armature.sources.tables import small
 
 USER_KEY = ["experiment_id", "userid"]
 
@@ -35,10 +34,10 @@ def counted_exposures(
     With ``require_before_end`` the exposure must also fall before the
     experiment's end (the usable window of the clean exposure table).
     """
-    windows = small(experiments.select("experiment_id", "start_ts", "end_ts"))
+    windows = experiments.select("experiment_id", "start_ts", "end_ts")
     e = (
         exposures.where(F.col("userid").isNotNull())
-        .join(small(designed_labels(arms)), ["experiment_id", "arm"], "left_semi")
+        .join(designed_labels(arms), ["experiment_id", "arm"], "left_semi")
         .join(windows, "experiment_id")
         .where(F.col("exposed_ts") >= F.col("start_ts"))
     )
@@ -49,8 +48,8 @@ def counted_exposures(
 
 def exposure_problems(exposures: DataFrame, experiments: DataFrame, arms: DataFrame) -> DataFrame:
     """Exposure rows that cannot be used, each with its first failing reason."""
-    windows = small(experiments.select("experiment_id", "start_ts", "end_ts")).withColumn("_known", F.lit(True))
-    labels = small(designed_labels(arms)).withColumn("_designed", F.lit(True))
+    windows = experiments.select("experiment_id", "start_ts", "end_ts").withColumn("_known", F.lit(True))
+    labels = designed_labels(arms).withColumn("_designed", F.lit(True))
     e = exposures.join(windows, "experiment_id", "left").join(labels, ["experiment_id", "arm"], "left")
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_experiment"))
@@ -208,9 +207,7 @@ def assign_arms(units: DataFrame, experiments: DataFrame, arms: DataFrame) -> Da
     plan = cum.groupBy("experiment_id").agg(
         F.array_sort(F.collect_list(F.struct("arm", "cum"))).alias("_arms")
     )
-    design = small(
-        experiments.select("experiment_id", "salt").join(plan, "experiment_id", "left")
-    )
+    design = experiments.select("experiment_id", "salt").join(plan, "experiment_id", "left")
     u = hash_uniform(F.concat(F.col("salt"), F.lit(":"), F.col("userid").cast("string")))
     out = units.join(design, "experiment_id").withColumn("u", u)
     hit = F.filter("_arms", lambda a: F.col("u") < a["cum"])

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armature.functions import two_sided_p, utc_date
-from armature.sources.tables import small
 
 KEY = ["experiment_id", "userid"]
 
@@ -38,7 +37,7 @@ def daily_unit_deltas(rows: DataFrame, metric: DataFrame) -> DataFrame:
     seen under two arm labels. Marker rows (``arm`` NULL, zero change) keep
     every load day of the experiment in the grid.
     """
-    m = rows.join(F.broadcast(small(metric)), "experiment_id").select(
+    m = rows.join(metric, "experiment_id").select(
         *KEY,
         "loaded_at",
         "seen",
@@ -81,7 +80,7 @@ def daily_unit_deltas(rows: DataFrame, metric: DataFrame) -> DataFrame:
 def cumulative_arm_totals(deltas: DataFrame, arms: DataFrame) -> DataFrame:
     """``n`` and ``s`` per experiment, designed arm and load day, as they stood after that day."""
     days = deltas.select("experiment_id", "day").distinct()
-    grid = days.join(F.broadcast(small(arms).select("experiment_id", "arm").distinct()), "experiment_id")
+    grid = days.join(arms.select("experiment_id", "arm").distinct(), "experiment_id")
     g = grid.join(deltas.where(F.col("arm").isNotNull()), ["experiment_id", "arm", "day"], "left")
     running = Window.partitionBy("experiment_id", "arm").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armature.functions import clean_label, seconds_between, utc_date
-from armature.sources.tables import small
 
 
 def dedup_earliest(df: DataFrame, key: str, order: str, cols: Sequence[str] | None = None) -> DataFrame:
@@ -113,6 +112,6 @@ def events_in_window(clean: DataFrame, exposed: DataFrame, end_ts: DataFrame) ->
     ``exposed`` has experiment_id, userid, arm, first_exposed_ts; ``end_ts``
     has experiment_id, end_ts (catalogue-sized). The join key is the user.
     """
-    e = exposed.join(small(end_ts), "experiment_id")
+    e = exposed.join(end_ts, "experiment_id")
     j = clean.join(e, "userid")
     return j.where((F.col("event_ts") >= F.col("first_exposed_ts")) & (F.col("event_ts") < F.col("end_ts")))

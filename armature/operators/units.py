@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from armature.functions import encode_flag, ratio_half_up
 from armature.sources.schemas import UNITS as UNITS_SCHEMA
-from armature.sources.tables import small
 
 KEY = ("experiment_id", "userid")
 METRIC_COLUMNS = {
@@ -32,7 +31,7 @@ UNIT_COLUMNS = ["experiment_id", "userid", "arm", "sum_gamerounds", "retention_1
 def valid_result_rows(results: DataFrame, arms: DataFrame) -> DataFrame:
     """Raw rows whose ``version`` is exactly a designed arm label of the experiment."""
     designed = arms.select("experiment_id", F.col("arm").alias("version")).distinct()
-    return results.join(small(designed), on=["experiment_id", "version"], how="left_semi")
+    return results.join(designed, on=["experiment_id", "version"], how="left_semi")
 
 
 def unknown_arm_rows(results: DataFrame, arms: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def unknown_arm_rows(results: DataFrame, arms: DataFrame) -> DataFrame:
     cond = (results["experiment_id"] == designed["experiment_id"]) & (
         results["version"] == designed["version"]
     )
-    return results.join(small(designed), on=cond, how="left_anti")
+    return results.join(designed, on=cond, how="left_anti")
 
 
 def encoded_rows(valid: DataFrame) -> DataFrame:
@@ -145,12 +144,12 @@ def comparison_frame(arms: DataFrame, metrics: DataFrame | None = None) -> DataF
 
     Built from the catalogue alone, so arms without units still get a row.
     """
-    arm_cat = small(arms)
+    arm_cat = arms
     control = arm_cat.where(F.col("is_control")).select("experiment_id", F.col("arm").alias("control_arm"))
     treat = arm_cat.where(~F.col("is_control")).select("experiment_id", "arm")
     frame = treat.join(control, "experiment_id", "left")
     if metrics is not None:
-        frame = frame.join(small(metrics).select("experiment_id", "metric", "kind", "role"), "experiment_id")
+        frame = frame.join(metrics.select("experiment_id", "metric", "kind", "role"), "experiment_id")
     return frame
 
 

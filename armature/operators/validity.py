@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armature.functions import chi2_sf, norm_ppf, norm_sf, safe_div
-from armature.sources.tables import small
 
 
 def arm_shares(arm_sizes: DataFrame, arms: DataFrame, by: Sequence[str] = ("experiment_id",)) -> DataFrame:
@@ -23,7 +22,7 @@ def arm_shares(arm_sizes: DataFrame, arms: DataFrame, by: Sequence[str] = ("expe
     ``arm_sizes`` holds ``by`` + ``arm`` + ``n`` (units per arm, already
     aggregated). Designed arms without units get n 0.
     """
-    designed = small(arms).select(*by, "arm", "weight")
+    designed = arms.select(*by, "arm", "weight")
     out = designed.join(arm_sizes.select(*by, "arm", "n"), [*by, "arm"], "left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("long")
     )
@@ -151,7 +150,7 @@ def grouped_srm(arm_counts: DataFrame, arms: DataFrame, by: Sequence[str]) -> Da
     groups times designed arms stays small.
     """
     groups = arm_counts.select("experiment_id", *by).distinct()
-    designed = small(arms).select("experiment_id", "arm", "weight")
+    designed = arms.select("experiment_id", "arm", "weight")
     frame = groups.join(designed, "experiment_id")
     # NULL is a group of its own (a missing platform), so match null-safely.
     keyed = arm_counts.select(*[F.col(c).alias(f"_k_{c}") for c in ("experiment_id", *by, "arm")], "n")

@@ -21,7 +21,6 @@ from armature.operators import units as U
 from armature.plans import common
 from armature.plans.exposure import exposed_users
 from armature.plans.sqlparts import CLEAN_EVENTS_CTE, FIRST_EXPOSURES_CTE, UNITS_CTE, Z_975, flag_sql, two_sided_p_sql
-from armature.sources.tables import small
 
 KEY = ["experiment_id", "userid"]
 PRE_DAYS = 14
@@ -42,7 +41,7 @@ def with_anchor_day(spark: SparkSession, root: str, units: DataFrame) -> DataFra
     """Adds ``anchor_day``: the UTC day of the unit's first exposure, else its experiment's start day."""
     t = common.tables(spark, root)
     first = exposed_users(spark, root).select(*KEY, utc_date("first_exposed_ts").alias("_first"))
-    start = small(t.experiments).select("experiment_id", utc_date("start_ts").alias("_start"))
+    start = t.experiments.select("experiment_id", utc_date("start_ts").alias("_start"))
     return (
         units.join(first, KEY, "left")
         .join(start, "experiment_id", "left")
@@ -69,11 +68,11 @@ def cuped_scorecard(spark: SparkSession, root: str, days: int = PRE_DAYS, alpha:
             for name, col in U.METRIC_COLUMNS.items()
         ]
     )
-    configured = small(t.experiment_metrics).select("experiment_id", "metric").distinct()
+    configured = t.experiment_metrics.select("experiment_id", "metric").distinct()
     values = (
         joined.select("experiment_id", "arm", F.col("_x").alias("x"), F.inline(rows))
         .where(F.col("y").isNotNull())
-        .join(F.broadcast(configured), ["experiment_id", "metric"])
+        .join(configured, ["experiment_id", "metric"])
     )
     moments = A.adjusted_arms(A.pooled_theta(A.arm_moments(values)))
     frame = U.comparison_frame(t.experiment_arms, t.experiment_metrics)
@@ -120,7 +119,7 @@ def sequential_test(spark: SparkSession, root: str, tau: float = 0.01, alpha: fl
     """
     t = common.tables(spark, root)
     rows = U.encoded_rows(U.valid_result_rows(t.player_results, t.experiment_arms))
-    primary = small(t.experiment_metrics).where((F.col("role") == "primary") & (F.col("kind") == "binary"))
+    primary = t.experiment_metrics.where((F.col("role") == "primary") & (F.col("kind") == "binary"))
     deltas = S.daily_unit_deltas(rows, primary.select("experiment_id", "metric").distinct())
     cum = S.cumulative_arm_totals(deltas, t.experiment_arms)
     frame = U.comparison_frame(t.experiment_arms, primary)

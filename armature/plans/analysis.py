@@ -149,14 +149,14 @@ def power_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def launch_decision(spark: SparkSession, root: str) -> DataFrame:
     """Launch, keep control or invalid, per experiment and treatment arm."""
-    units = common.clean_units(spark, root)
+    units = common.stored_units(spark, root)
     out = D.launch_decision(common.scorecard(spark, root, units), common.srm(spark, root, units))
     return out.select("experiment_id", "arm", "srm_status", "primary_ok", "guardrail_ok", "decision")
 
 
 def report_panels(spark: SparkSession, root: str) -> DataFrame:
     """Tidy rows behind the readout charts of every experiment."""
-    units = common.clean_units(spark, root)
+    units = common.stored_units(spark, root)
     shares = common.shares(spark, root, units)
     return D.report_panels(
         shares, common.counts(spark, root, units), V.srm_test(shares), common.scorecard(spark, root, units)
@@ -165,7 +165,7 @@ def report_panels(spark: SparkSession, root: str) -> DataFrame:
 
 def decision_summary(spark: SparkSession, root: str) -> DataFrame:
     """Eight-line text digest per experiment and treatment arm."""
-    units = common.clean_units(spark, root)
+    units = common.stored_units(spark, root)
     sc = common.scorecard(spark, root, units)
     srm = common.srm(spark, root, units)
     decisions = D.launch_decision(sc, srm)

@@ -1,8 +1,7 @@
 """Shared building blocks of the jobs: catalogue, units, counts, pairs, scorecard.
 
 Each function takes a Spark session and the folder of input tables and
-returns a lazy DataFrame; nothing here runs an action except the size checks
-of catalogue tables before they are broadcast.
+returns a lazy DataFrame; only ``stored_units`` runs a job.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armature.operators import inference, units as U, validity
+from armature.plans.workspace import stored
 from armature.sources.tables import Tables
 
 
@@ -24,6 +24,11 @@ def clean_units(spark: SparkSession, root: str) -> DataFrame:
     return U.clean_units(t.player_results, t.experiment_arms)
 
 
+def stored_units(spark: SparkSession, root: str) -> DataFrame:
+    """The clean units written once, for jobs that need them more than once."""
+    return stored(clean_units(spark, root), "units")
+
+
 def counts(spark: SparkSession, root: str, units: DataFrame | None = None) -> DataFrame:
     units = units if units is not None else clean_units(spark, root)
     return U.metric_counts(units)

@@ -15,7 +15,6 @@ from armature.plans import common
 from armature.plans.sqlparts import COUNTED_EXPOSURES_CTE, FIRST_EXPOSURES_CTE, UNITS_CTE, chi2_sf_sql
 from armature.plans.workspace import run_dir
 from armature.sources import append_new_keys, replace_table
-from armature.sources.tables import small
 
 KEY = ["experiment_id", "userid"]
 
@@ -103,7 +102,7 @@ def daily_cumulative_srm(spark: SparkSession, root: str) -> DataFrame:
     )
     span = daily.groupBy("experiment_id").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
     days = span.select("experiment_id", F.explode(F.sequence("d0", "d1")).alias("day"))
-    designed = small(t.experiment_arms).select("experiment_id", "arm", "weight")
+    designed = t.experiment_arms.select("experiment_id", "arm", "weight")
     frame = days.join(designed, "experiment_id").join(daily, ["experiment_id", "arm", "day"], "left")
     run = Window.partitionBy("experiment_id", "arm").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     frame = frame.withColumn("n", F.sum(F.coalesce("new", F.lit(0))).over(run))
@@ -118,7 +117,7 @@ def assign_arms(spark: SparkSession, root: str) -> DataFrame:
     """Hash-based arm of every exposed user in every catalogued experiment."""
     t = common.tables(spark, root)
     users = t.exposures.where(F.col("userid").isNotNull()).select(*KEY).distinct()
-    users = users.join(small(t.experiments.select("experiment_id")), "experiment_id", "left_semi")
+    users = users.join(t.experiments.select("experiment_id"), "experiment_id", "left_semi")
     return E.assign_arms(users, t.experiments, t.experiment_arms)
 
 
@@ -130,10 +129,10 @@ def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
     map-side.
     """
     t = common.tables(spark, root)
-    windows = small(t.experiments.select("experiment_id", "start_ts"))
+    windows = t.experiments.select("experiment_id", "start_ts")
     rows = (
         t.exposures.where(F.col("userid").isNotNull())
-        .join(small(E.designed_labels(t.experiment_arms)), ["experiment_id", "arm"], "left_semi")
+        .join(E.designed_labels(t.experiment_arms), ["experiment_id", "arm"], "left_semi")
         .join(windows, "experiment_id")
         .where(F.col("exposed_ts") >= F.col("start_ts"))
     )

@@ -10,10 +10,10 @@ with the executors rather than with one machine.
   A hash-based 20% holdout (MD5 of the user id) is never used for fitting.
   Of the profile, platform and acquisition channel are used; country,
   language and opt-in added noise without lifting holdout accuracy.
-* ``heterogeneous_effect_model``: per-user treatment effect of each
-  treatment arm on day-7 retention. The arm enters the model as an
-  indicator and through interactions with activity, so predicting the same
-  user under control and under the arm gives a conditional effect.
+* ``heterogeneous_effect_model``: per-user treatment effect on day-7
+  retention of established players. Activity before the assignment and the
+  platform enter the model, alone and times the treatment, so predicting the
+  same user with and without it gives a conditional effect.
 """
 
 from __future__ import annotations
@@ -22,16 +22,18 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armature.functions import hash_uniform
+from armature.functions import encode_flag, hash_uniform
 from armature.operators import units as U
 from armature.plans import common
 from armature.plans.segments import clean_country, clean_platform
-from armature.sources.tables import small
 
 CATEGORICAL = ["experiment", "arm_key", "platform", "channel"]
+PRIOR = ["rounds_before", "active_days_before", "purchases_before", "days_unseen"]
+#: Columns of the effect model: an intercept, each fact and whether it is missing, and the platform; then all times treatment.
+FACTS = [f"fact_{i}" for i in range(2 * (2 * len(PRIOR) + 2))]
 NUMERIC = ["log_rounds", "zero_rounds", "r1", "r1_missing", "rounds_missing"]
 
 
@@ -60,13 +62,14 @@ def unit_features(units: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(categorical: list[str], numeric: list[str], extra: list = (), reg: float = 0.05) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical])
-    cols = [f"{c}_vec" for c in categorical] + numeric + [e.getOutputCol() for e in extra]
+def _pipeline(categorical: list[str], numeric: list[str], reg: float = 0.05) -> Pipeline:
+    indexed = [f"{c}_idx" for c in categorical]
+    idx = StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep")  # one pass for all columns
+    enc = OneHotEncoder(inputCols=indexed, outputCols=[f"{c}_vec" for c in categorical])
+    cols = [f"{c}_vec" for c in categorical] + numeric
     asm = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)
-    return Pipeline(stages=[*idx, enc, *extra, asm, lr])
+    return Pipeline(stages=[idx, enc, asm, lr])
 
 
 def holdout_flag(userid_col="userid"):
@@ -77,7 +80,7 @@ def holdout_flag(userid_col="userid"):
 def retention7_predictor(spark: SparkSession, root: str) -> DataFrame:
     """Probability of day-7 retention per unit, with the holdout flag."""
     t = common.tables(spark, root)
-    units = common.clean_units(spark, root).where(F.col("retention_7_flag").isNotNull())
+    units = common.stored_units(spark, root).where(F.col("retention_7_flag").isNotNull())
     feats = unit_features(units, t.players).withColumn("holdout", holdout_flag()).withColumn(
         "label", F.col("retention_7_flag").cast("double")
     )
@@ -88,42 +91,54 @@ def retention7_predictor(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _design(rows: DataFrame, treated: Column) -> DataFrame:
+    """Facts known before assignment, then the same facts times the treatment: the second half is its effect."""
+    known = [F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")) for c in PRIOR]
+    facts = [F.lit(1.0), *known, *[F.col(c).isNull().cast("double") for c in PRIOR], F.col("ios")]
+    columns = dict(zip(FACTS, [*facts, *[x * treated.cast("double") for x in facts]], strict=True))
+    return rows.withColumns(columns)
+
+
+def retention_effects(results: DataFrame, platforms: DataFrame, reg: float = 0.002) -> DataFrame:
+    """Day-7 retention with and without treatment for every row of ``results``.
+
+    One logistic regression covers all experiments, each with coefficients of
+    its own. Rows with a NULL flag and the holdout take no part in the fit but
+    get a prediction. ``platforms`` has ``userid`` and ``platform``.
+    """
+    rows = results.join(platforms, "userid", "left").select(
+        "experiment_id", "userid", "version", "holdout", *PRIOR,
+        encode_flag("retention_7").alias("retained"),
+        F.coalesce((F.col("platform") == "ios"), F.lit(False)).cast("double").alias("ios"),
+        F.col("experiment_id").cast("string").alias("experiment"),
+    )
+    pipeline = Pipeline(stages=[
+        StringIndexer(inputCol="experiment", outputCol="experiment_idx", handleInvalid="keep"),
+        OneHotEncoder(inputCol="experiment_idx", outputCol="experiment_vec"),
+        VectorAssembler(inputCols=FACTS, outputCol="facts"),
+        Interaction(inputCols=["experiment_vec", "facts"], outputCol="features"),
+        LogisticRegression(labelCol="label", regParam=reg, maxIter=100),
+    ])
+    known = rows.where("not holdout and retained is not null").withColumn("label", F.col("retained").cast("double"))
+    model = pipeline.fit(_design(known, F.col("version") != "control"))
+    keep = list(rows.columns)
+    for name, treated in (("p_ctrl", False), ("p_treat", True)):
+        scored = model.transform(_design(rows, F.lit(treated)))
+        keep.append(name)
+        rows = scored.withColumn(name, vector_to_array("probability")[1]).select(*keep)
+    return rows.withColumn("effect", F.col("p_treat") - F.col("p_ctrl"))
+
+
 def heterogeneous_effect_model(spark: SparkSession, root: str) -> DataFrame:
-    """Per-user effect of each treatment arm on day-7 retention.
+    """Each established player's expected gain in day-7 retention from the treatment.
 
-    One row per (experiment, treatment arm, unit of the experiment):
-    ``p_ctrl`` and ``p_treat`` are the model's day-7 probabilities for the
-    user under control and under the arm, ``effect = p_treat - p_ctrl``.
+    Only facts from before the assignment enter the model, as the treatment
+    can't have changed those. ``holdout`` marks the fifth of users that the fit
+    never saw, on which a launch rule such as "effect > 0" can be judged.
     """
     t = common.tables(spark, root)
-    units = common.clean_units(spark, root).where(F.col("retention_7_flag").isNotNull())
-    frame = U.comparison_frame(t.experiment_arms)
-    controls = frame.select("experiment_id", "control_arm").distinct()
-    feats = unit_features(units, t.players).join(small(controls), "experiment_id", "left")
-    # the control arm of every experiment shares one key, the model's baseline
-    treat_key = F.when(F.col("arm") == F.col("control_arm"), F.lit("control")).otherwise(F.col("arm_key"))
-    feats = feats.withColumn("arm_key", treat_key).withColumn("label", F.col("retention_7_flag").cast("double"))
-    act = VectorAssembler(inputCols=["log_rounds", "r1"], outputCol="activity")
-    inter = Interaction(inputCols=["arm_key_vec", "activity"], outputCol="arm_x_activity")
-    stages = _pipeline(CATEGORICAL, NUMERIC).getStages()
-    idx, enc, asm, lr = stages[:-3], stages[-3], stages[-2], stages[-1]
-    asm.setInputCols(list(asm.getInputCols()) + ["arm_x_activity"])
-    model = Pipeline(stages=[*idx, enc, act, inter, asm, lr]).fit(feats)
-    treatments = small(frame.select("experiment_id", F.col("arm").alias("t_arm")))
-    scenarios = feats.drop("arm_key").join(treatments, "experiment_id")
-    scenarios = scenarios.withColumn("treat_key", F.concat_ws(":", F.col("experiment_id").cast("string"), F.col("t_arm")))
-    as_ctrl = model.transform(scenarios.withColumn("arm_key", F.lit("control"))).select(
-        "experiment_id", "t_arm", "userid", vector_to_array("probability")[1].alias("p_ctrl")
-    )
-    as_treat = model.transform(scenarios.withColumn("arm_key", F.col("treat_key"))).select(
-        "experiment_id", "t_arm", "userid", vector_to_array("probability")[1].alias("p_treat")
-    )
-    out = as_ctrl.join(as_treat, ["experiment_id", "t_arm", "userid"])
-    return out.select(
-        "experiment_id",
-        F.col("t_arm").alias("arm"),
-        "userid",
-        "p_ctrl",
-        "p_treat",
-        (F.col("p_treat") - F.col("p_ctrl")).alias("effect"),
+    results = t.established_results.withColumn("holdout", holdout_flag())
+    platforms = t.players.select("userid", clean_platform(F.col("platform")).alias("platform"))
+    return retention_effects(results, platforms).select(
+        "experiment_id", "userid", F.col("version").alias("arm"), "holdout", "p_ctrl", "p_treat", "effect"
     )

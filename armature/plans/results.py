@@ -17,7 +17,6 @@ from armature.plans import common
 from armature.plans.sqlparts import COUNTS_CTE, PAIRS_CTE, UNITS_CTE, flag_sql, half_up_sql
 from armature.plans.workspace import run_dir
 from armature.sources import replace_table, write_summary
-from armature.sources.tables import small
 
 
 def key_violations(spark: SparkSession, root: str) -> DataFrame:

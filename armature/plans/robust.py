@@ -12,21 +12,30 @@ from armature.operators import robust as R
 from armature.operators import units as U
 from armature.operators.inference import proportion_ztest
 from armature.plans import common
-from armature.sources.tables import small, spread
+from armature.plans.workspace import stored
+from armature.sources.tables import spread
 from armature.plans.sqlparts import UNITS_CTE, Z_975, two_sided_p_sql
 
 UNIT_COLUMNS = U.UNIT_COLUMNS
 
 
+def _capped(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Units and caps, both written once: the caps are one row per experiment, and Spark sees that."""
+    units = common.stored_units(spark, root)
+    return units, stored(R.quantile_cap(units, "sum_gamerounds"), "caps")
+
+
 def flag_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Units whose rounds exceed the experiment's pooled 99th percentile."""
-    out = R.flag_outliers(common.clean_units(spark, root))
+    units, caps = _capped(spark, root)
+    out = R.flag_outliers(units, caps=caps)
     return out.select("experiment_id", "userid", "arm", "sum_gamerounds", "cap", "is_outlier")
 
 
 def winsorize(spark: SparkSession, root: str) -> DataFrame:
     """Every unit with rounds capped at the experiment's pooled 99th percentile."""
-    out = R.winsorize(common.clean_units(spark, root))
+    units, caps = _capped(spark, root)
+    out = R.winsorize(units, caps=caps)
     return out.select(*UNIT_COLUMNS, "sum_gamerounds_winsorized")
 
 
@@ -65,19 +74,19 @@ def bootstrap_ci(spark: SparkSession, root: str, replicates: int = 200, seed: in
     """Poisson-bootstrap interval of the difference in means, reproducible from the seed."""
     frame = _mean_frame(spark, root)
     values = U.long_values(common.clean_units(spark, root))
-    wanted = frame.select("experiment_id", "metric").distinct()
+    wanted = common.tables(spark, root).experiment_metrics.where("kind = 'mean'").select("experiment_id", "metric").distinct()
     # a small (experiment, metric) list: broadcast, so the expansion below runs
     # in the scan partitions rather than in a few partitions keyed by experiment
-    values = values.join(small(wanted), ["experiment_id", "metric"], "left_semi")
+    values = values.join(wanted, ["experiment_id", "metric"], "left_semi")
     return R.bootstrap_diff(values, frame, replicates, seed)
 
 
 def robust_guardrail_test(spark: SparkSession, root: str) -> DataFrame:
     """Test of mean rounds after capping at the pooled 99th percentile."""
     t = common.tables(spark, root)
-    w = R.winsorize(common.clean_units(spark, root))
+    units, caps = _capped(spark, root)
+    w = R.winsorize(units, caps=caps)
     m = R.moments(w, "sum_gamerounds_winsorized")
-    caps = w.groupBy("experiment_id").agg(F.max("cap").alias("cap"))
     frame = U.comparison_frame(t.experiment_arms)
     c = m.select("experiment_id", F.col("arm").alias("control_arm"),
                  F.col("n").alias("n_ctrl"), F.col("mean").alias("mean_ctrl"), F.col("var").alias("var_ctrl"))

@@ -25,7 +25,6 @@ from armature.functions import encode_flag, utc_date
 from armature.operators import units as U
 from armature.plans import common
 from armature.plans.workspace import run_dir
-from armature.sources.tables import small
 
 RAW_COLUMNS = ["experiment_id", "userid", "version", "sum_gamerounds", "retention_1", "retention_7", "loaded_at"]
 
@@ -37,9 +36,9 @@ def classify_batches(results: DataFrame, experiments: DataFrame, arms: DataFrame
     combined before the shuffle). A failing row keeps all its copies under
     its reason; a passing row yields one 'ok' copy and ``k - 1`` 'repeat'.
     """
-    known = small(experiments.select("experiment_id").distinct()).withColumn("_known", F.lit(True))
+    known = experiments.select("experiment_id").distinct().withColumn("_known", F.lit(True))
     designed = (
-        small(arms.select("experiment_id", F.col("arm").alias("version")).distinct())
+        arms.select("experiment_id", F.col("arm").alias("version")).distinct()
         .withColumn("_designed", F.lit(True))
     )
     grouped = (

@@ -8,7 +8,7 @@ from armature.sources.files import (
     replace_table,
     write_summary,
 )
-from armature.sources.tables import Tables, read_table, small, table_path
+from armature.sources.tables import Tables, read_table, table_path
 
 __all__ = [
     "Tables",
@@ -18,7 +18,6 @@ __all__ = [
     "read_summary",
     "read_table",
     "replace_table",
-    "small",
     "table_path",
     "write_summary",
 ]

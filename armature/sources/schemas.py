@@ -52,6 +52,10 @@ ARM_REPORTS = _schema(
     ("retention_1_rate", _D), ("retention_7_rate", _D), ("avg_gamerounds", _D),
     ("total_gamerounds", _L), ("exported_at", _TS),
 )
+ESTABLISHED_RESULTS = _schema(
+    ("experiment_id", _L), ("userid", _L), ("version", _S), ("assigned_ts", _TS), ("rounds_before", _L),
+    ("active_days_before", _I), ("purchases_before", _L), ("days_unseen", _I), ("retention_7", _S),
+)
 # The per-arm summary file: the arm summary columns without a catalogue key.
 SUMMARY = _schema(
     ("experiment_group", _S), ("total_user_cnt", _L), ("retention_1_rate", _D),
@@ -75,4 +79,5 @@ TABLES = {
     "game_events": GAME_EVENTS,
     "players": PLAYERS,
     "arm_reports": ARM_REPORTS,
+    "established_results": ESTABLISHED_RESULTS,
 }

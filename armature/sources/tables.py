@@ -1,11 +1,14 @@
-"""Readers for the input tables and a size-checked broadcast helper."""
+"""Readers for the input tables.
+
+Catalogue tables (experiments, arms, metrics) carry no broadcast hint: Spark
+broadcasts a join side when its measured size allows and shuffles it otherwise.
+"""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from armature.sources.schemas import TABLES
 
@@ -33,23 +36,6 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
-# Catalogue tables (experiments, arms, metrics) hold one row per design
-# element, not per user. They are broadcast to avoid shuffling the large side,
-# but only after their size has been checked.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for ``df`` if it has at most ``limit`` rows.
-
-    The check is a count of a catalogue-sized table. Beyond the limit the
-    frame is returned unhinted and Spark chooses a shuffle join (AQE can
-    still switch to broadcast at run time from the measured size).
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` over all shuffle partitions before a row expansion.
 

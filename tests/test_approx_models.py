@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from armature.functions import encode_flag
 from armature.plans import common, exposure, models, robust
 
 
@@ -57,12 +58,33 @@ def test_retention_predictor_quality(spark, data_root):
     assert abs(mean_p - rate) <= 0.03
 
 
-def test_effect_model_shape(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
-    out = models.heterogeneous_effect_model(spark, root)
-    rows = out.collect()
-    assert rows
-    assert all(-1.0 <= r.effect <= 1.0 for r in rows)
-    assert all(abs(r.effect - (r.p_treat - r.p_ctrl)) < 1e-12 for r in rows)
-    keys = {(r.experiment_id, r.arm, r.userid) for r in rows}
-    assert len(keys) == len(rows)
+def test_effect_model_recovers_a_known_effect(spark):
+    """The treatment lifts retention from 0.3 to 0.6 for users who bought before, and changes nothing for others."""
+    u = F.col("userid")
+    buyer = u % 2 == 0
+    treated = F.floor(u / 2) % 2 == 0
+    rate = F.when(buyer & treated, 0.6).otherwise(0.3)
+    rows = spark.range(12000).select(
+        F.lit(1).cast("long").alias("experiment_id"), F.col("id").alias("userid")
+    ).select(
+        "*", F.when(treated, "treatment").otherwise("control").alias("version"), (u % 5 == 0).alias("holdout"),
+        (u % 7).alias("rounds_before"), F.lit(3).alias("active_days_before"), buyer.cast("long").alias("purchases_before"),
+        F.when(u % 11 > 0, u % 3).cast("int").alias("days_unseen"),
+        F.when(F.pmod(F.xxhash64(u), F.lit(1000)) < rate * 1000, "True").otherwise("False").alias("retention_7"),
+    )
+    platforms = spark.createDataFrame([(1, "ios"), (2, None)], "userid long, platform string")
+    got = models.retention_effects(rows, platforms).where("holdout").groupBy((u % 2).alias("odd")).agg(F.avg("effect").alias("e"))
+    effect = {r["odd"]: r["e"] for r in got.collect()}
+    assert abs(effect[0] - 0.3) < 0.05 and abs(effect[1]) < 0.05
+
+
+def test_effects_rank_unseen_players(spark, data_root):
+    """In the holdout the half with the larger predicted effect gains more from the treatment."""
+    root = os.path.join(data_root, "sf0.1")
+    flags = common.tables(spark, root).established_results.select("experiment_id", "userid", encode_flag("retention_7").alias("y"))
+    out = models.heterogeneous_effect_model(spark, root).join(flags, ["experiment_id", "userid"]).where("holdout").toPandas()
+    for _, part in out.groupby("experiment_id"):
+        part = part.assign(high=part["effect"] > part["effect"].median())
+        rate = part.groupby(["high", "arm"])["y"].mean()
+        gain = rate[:, "treatment"] - rate[:, "control"]
+        assert gain[True] > gain[False]

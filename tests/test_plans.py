@@ -58,3 +58,39 @@ def test_adjusted_jobs_read_each_large_table_once(spark, data_root, job):
     assert final.count("player_results.parquet") == 1
     assert final.count("game_events.parquet") <= 1
     assert "CartesianProduct" not in final and "BroadcastNestedLoopJoin" not in final
+
+
+@pytest.fixture
+def low_skew_limits(spark):
+    """Settings under which the heavy user of a small folder counts as skew, as at full size."""
+    wanted = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+    }
+    before = {k: spark.conf.get(k) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job", [telemetry.session_summary, telemetry.level_funnel], ids=lambda f: f.__name__)
+def test_join_of_a_heavy_user_is_split(spark, data_root, low_skew_limits, job):
+    df = job(spark, os.path.join(data_root, "sf0.1"))
+    df.collect()
+    assert "skew=true" in _plan(df).split("== Initial Plan ==")[0]
+
+
+def test_purchases_are_filtered_before_the_first_shuffle(spark, data_root):
+    plan = _plan(telemetry.revenue_per_user_delta(spark, os.path.join(data_root, "sf0.01")))
+    below = plan[: plan.index("game_events.parquet")]
+    assert "purchase" in below[below.rindex("Exchange"):]
+
+
+@pytest.mark.parametrize("job", [telemetry.top_event_users, robust.flag_outliers, analysis.launch_decision], ids=lambda f: f.__name__)
+def test_shared_inputs_are_written_once(spark, data_root, job):
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.01")))
+    assert "game_events.parquet" not in plan and "player_results.parquet" not in plan
