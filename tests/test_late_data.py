@@ -67,3 +67,18 @@ def test_rank_sum_is_zero_when_all_values_tie(spark):
     pairs = spark.createDataFrame([(1, "t", "c")], "experiment_id long, arm string, control_arm string")
     row = robust.mann_whitney(counts, pairs).first()
     assert (row["n_ctrl"], row["n_treat"], row["u"], row["z"], row["p_value"]) == (5, 5, 0.0, None, None)
+
+
+def test_result_table_keeps_the_newest_row_of_each_key(spark):
+    path = tempfile.mkdtemp(prefix="armature-table-")
+
+    def put(version, rows):
+        changed = spark.createDataFrame([(u, None, n, None, None) for u, n in rows], UNITS_SCHEMA)
+        return {r["userid"]: r["sum_gamerounds"] for r in tables.upsert(spark, path, changed, version, UNITS_SCHEMA).collect()}
+
+    assert put(0, [(1, 5), (2, 5)]) == {1: 5, 2: 5}
+    assert put(1, [(2, 6)]) == put(1, [(2, 6)]) == {1: 5, 2: 6}  # a replay changes nothing
+    assert spark.read.parquet(tables.version_path(path, 1)).count() == 1  # only what changed is written
+    assert put(tables.WHOLE, [(3, 1)]) == {1: 5, 2: 6, 3: 1}
+    assert spark.read.parquet(tables.version_path(path, tables.WHOLE)).count() == 3
+    assert put(tables.WHOLE + 1, [(1, 9)]) == {1: 9, 2: 6, 3: 1}
