@@ -3,172 +3,196 @@
 Two bigram models, one of the wanted texts and one of the whole corpus, share
 one vocabulary. The mean difference of their losses per word tells how much
 more a document resembles the wanted texts than the corpus at large.
+
+The counts of words and pairs grow with the corpus, so they stay a distributed
+table, dealt into ranges of their hashes. Documents are scored in parts of a
+few million characters: each part asks every range once for the counts of its
+distinct words and pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from armature.llm.store import stored
 from armature.llm.words import mixed, word_hashes
 
 WORDS_AT_ONCE = 1_000_000
-# Stands for every word outside the vocabulary.
-UNKNOWN = np.uint64(0)
+CHARACTERS_AT_ONCE = 6_000_000
+# So that small corpora are spread over many tasks too.
+FEWEST_PARTS = 64
+
+
+def grams(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, even, and of each with the word before it in its text, odd (0 for first words)."""
+    words = np.concatenate([np.zeros(0, np.uint64), *texts])
+    pairs = np.zeros(len(words), np.uint64)
+    pairs[1:] = mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) | np.uint64(1)
+    sizes = np.array([len(t) for t in texts if len(t)], int)
+    pairs[np.cumsum(sizes) - sizes] = 0
+    return words & ~np.uint64(1), pairs
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Unsigned 64-bit numbers byte by byte, all lowest ones first: small numbers compress well."""
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
 
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
-def bigrams(words: np.ndarray) -> np.ndarray:
-    """A hash for each word after the first, with the one before it."""
-    return mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
 
-class Places:
-    """Where hashes stand in a sorted list of them, looked up by their first bits."""
 
-    def __init__(self, keys: np.ndarray):
-        bits = len(keys).bit_length() + 3
-        self.shift = np.uint64(64 - bits)
-        counts = np.bincount((keys >> self.shift).astype(np.int64), minlength=1 << bits)
-        self.first = (np.cumsum(counts) - counts).astype(np.int32)
-        self.most = int(counts.max())
-        self.keys = np.pad(keys, (0, self.most + 1))
-        self.size = len(keys)
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype=np.uint64)
 
-    def of(self, wanted: np.ndarray) -> np.ndarray:
-        """The place of each hash; the length of the list if it isn't there."""
-        at = self.first.take((wanted >> self.shift).view(np.int64))
-        out = np.full(len(wanted), self.size)
-        for k in range(self.most):
-            same = np.flatnonzero(self.keys.take(at + k) == wanted)
-            out[same] = at[same] + k
-        return np.minimum(out, self.size)
+
+def _ranges(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The ranges, by the first ``bits`` bits, that sorted keys fall in, and where."""
+    of = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(of, prepend=-1))
+    for start, end in pairwise([*starts, len(keys)]):
+        yield int(of[start]), slice(start, end)
+
+
+def _parts(documents: DataFrame) -> int:
+    length = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    return max(FEWEST_PARTS, length // CHARACTERS_AT_ONCE)
 
 
 @dataclass
 class Models:
-    """Sorted hashes of words and pairs, and their counts in the wanted texts (0) and in all (1)."""
+    """``counts``: for each range its sorted keys, and their counts in all texts and in the wanted ones.
+
+    ``totals`` are the words of all texts and of the wanted ones, ``unknown``
+    those of them outside the vocabulary of ``size`` words.
+    """
 
-    words: np.ndarray
-    word_counts: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
-    totals: np.ndarray
+    counts: DataFrame
+    bits: int
+    size: int
+    totals: tuple[int, int]
+    unknown: tuple[int, int]
     smoothing: float
 
-    def __post_init__(self):
-        unknown = self.totals - self.word_counts.sum(axis=1)
-        counts = np.column_stack([self.word_counts, unknown])
-        # The last entry of each table is for what the model doesn't hold.
-        self.alone = (counts + 1) / (self.totals[:, None] + len(self.words) + 1)
-        self.before = np.pad(self.word_counts, ((0, 0), (0, 1))) + self.smoothing
-        self.together = np.pad(self.pair_counts, ((0, 0), (0, 1)))
-        # Row by row in memory: else every look-up copies a whole row first.
-        self.alone, self.before, self.together = map(np.ascontiguousarray, (self.alone, self.before, self.together))
-        self.word_places, self.pair_places = Places(self.words), Places(self.pairs)
-
-    def losses(self, text: str | None) -> tuple[int, float, float]:
-        """Words of the text and its loss per word, in nats, under both models."""
-        words = word_hashes(text)
-        if not len(words) or not len(self.words):
-            return len(words), 0.0, 0.0
-        at, pairs, out = self.word_places.of(words), self.pair_places.of(bigrams(words)), []
-        for alone, before, together in zip(self.alone, self.before, self.together, strict=True):
-            p = alone.take(at)
-            p[1:] = (together.take(pairs) + self.smoothing * p[1:]) / before.take(at[:-1])
-            out.append(-float(np.log(p).mean()))
-        return len(words), *out
-
-
-def _counts(batches: Iterator[pd.DataFrame], vocabulary: np.ndarray | None) -> Iterator[pd.DataFrame]:
-    """How often words (size 1) occur, and with a sorted ``vocabulary`` also pairs of its words (size 2).
-
-    Counts are summed over a million words at a time.
-    """
-    def summed(texts: list[tuple[np.ndarray, bool]]) -> Iterator[pd.DataFrame]:
-        for size in (1,) if vocabulary is None else (1, 2):
-            grams = []
-            for words, _ in texts:
-                known = np.ones(len(words), bool)
-                if vocabulary is not None:
-                    known = vocabulary[np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)] == words
-                grams.append(np.where(known, words, UNKNOWN) if size == 1 else bigrams(words)[known[1:] & known[:-1]])
-            keys, at = np.unique(np.concatenate(grams), return_inverse=True)
-            wanted = np.repeat([x for _, x in texts], [len(g) for g in grams])
-            yield pd.DataFrame({"size": size, "gram": keys.view(np.int64), "everywhere": np.bincount(at, minlength=len(keys)),
-                                "wanted": np.bincount(at[wanted], minlength=len(keys))})
-
-    texts, n = [], 0
+
+def _counted(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
+    """How often words and pairs occur, summed over a million words at a time."""
+    def summed(texts: list[np.ndarray], wanted: list[bool]) -> pd.DataFrame:
+        words, pairs = grams(texts)
+        chosen = np.repeat(wanted, [len(t) for t in texts])
+        real = pairs > 0
+        keys, at = np.unique(np.concatenate([words, pairs[real]]), return_inverse=True)
+        everywhere = np.bincount(at, minlength=len(keys))
+        good = np.bincount(at[np.concatenate([chosen, chosen[real]])], minlength=len(keys))
+        return pd.DataFrame([(r, _packed_keys(keys[s]), packed(everywhere[s]), packed(good[s])) for r, s in _ranges(keys, bits)],
+                            columns=["range", "keys", "everywhere", "wanted"])
+
+    texts, wanted, n = [], [], 0
     for batch in batches:
-        for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
+        for text, good in zip(batch["text"], batch["wanted"], strict=True):
             words = word_hashes(text)
             if len(words):
-                texts.append((words, bool(wanted)))
+                texts.append(words)
+                wanted.append(bool(good))
                 n += len(words)
             if n >= WORDS_AT_ONCE:
-                yield from summed(texts)
-                texts, n = [], 0
+                yield summed(texts, wanted)
+                texts, wanted, n = [], [], 0
     if texts:
-        yield from summed(texts)
-
-
-def _total(documents: DataFrame, vocabulary: np.ndarray | None, least: float) -> pd.DataFrame:
-    """Counts of the grams that occur ``least`` times; the rest of each size is summed up under one key."""
-    known = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    often = F.col("everywhere") >= least
-    sums = [F.sum(c).alias(c) for c in ("everywhere", "wanted")]
-    return (documents.select("text", "wanted")
-            .mapInPandas(lambda batches: _counts(batches, known.value), "size int, gram long, everywhere long, wanted long")
-            .groupBy("size", "gram").agg(*sums)
-            .groupBy("size", often.alias("often"), F.when(often, F.col("gram")).otherwise(0).alias("gram")).agg(*sums).toPandas())
+        yield summed(texts, wanted)
 
 
-def fit(documents: DataFrame, wanted: DataFrame, rare: int = 4_000_000, smoothing: float = 50.0) -> Models:
+def fit(documents: DataFrame, wanted: DataFrame, least: int = 2, smoothing: float = 50.0) -> Models:
     """Models of the texts of ``documents`` whose ``doc_id`` is in ``wanted``, and of all its texts.
 
-    Every word of every text is counted. The vocabulary holds the words, and
-    the models the pairs, that occur at least once in ``rare`` characters of the
-    corpus: at most ``rare`` of them, however large it is, which bounds what is
-    sent to the tasks. Rarer words count as one unknown word, and rarer pairs
-    fall back on their words. As a frequent pair has two frequent words, pairs
-    are counted in a second pass, and only those of the vocabulary.
+    Every word and pair of every text is counted, and the models hold those that
+    occur ``least`` times, however large the corpus is. Rarer words count as one
+    unknown word, and rarer pairs fall back on their words.
     """
-    length = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    least = max(2, length / rare)
-    words = _total(documents.select("text", F.lit(False).alias("wanted")), None, least)
-    vocabulary = np.sort(words[words["often"]]["gram"].to_numpy(np.int64).view(np.uint64))
-    if not len(vocabulary):
-        empty = np.zeros((2, 0))
-        return Models(vocabulary, empty, vocabulary, empty, np.zeros(2), smoothing)
+    bits = (_parts(documents) - 1).bit_length()
     # Labels grow with the corpus, so they are joined by key at any size.
     ids = wanted.select("doc_id").distinct().withColumn("wanted", F.lit(True)).hint("merge")
     marked = documents.select("doc_id", "text").join(ids, "doc_id", "left").select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    found = _total(marked, vocabulary, least)
-    tables = []
-    for size in (1, 2):
-        part = found[(found["size"] == size) & found["often"] & (found["gram"] != 0)]
-        keys = part["gram"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        tables += [keys[order], part[["wanted", "everywhere"]].to_numpy().T[:, order].astype(float)]
-    totals = found[found["size"] == 1][["wanted", "everywhere"]].sum().to_numpy().astype(float)
-    return Models(*tables, totals, smoothing)
+
+    def total(part: pd.DataFrame) -> pd.DataFrame:
+        keys, at = np.unique(np.concatenate([_unpacked_keys(k) for k in part["keys"]]), return_inverse=True)
+        sums = [np.bincount(at, np.concatenate([unpacked(x) for x in part[c]]), len(keys)).astype(np.int64) for c in ("everywhere", "wanted")]
+        often, word = sums[0] >= least, keys % np.uint64(2) == 0
+        return pd.DataFrame([(part["range"].iloc[0], _packed_keys(keys[often]), *[packed(x[often]) for x in sums], (often & word).sum(),
+                              *[x[word].sum() for x in sums], *[x[word & ~often].sum() for x in sums])])
+
+    numbers = ["size", "words", "wanted_words", "unknown", "wanted_unknown"]
+    counts = stored(marked.mapInPandas(lambda batches: _counted(batches, bits), "range long, keys binary, everywhere binary, wanted binary")
+                    .groupBy("range").applyInPandas(total, "range long, keys binary, everywhere binary, wanted binary, "
+                                                    + ", ".join(f"{n} long" for n in numbers)), "counts")
+    size, *words = [x or 0 for x in counts.agg(*[F.sum(n) for n in numbers]).first()]
+    return Models(counts.select("range", "keys", "everywhere", "wanted"), bits, size, tuple(words[:2]), tuple(words[2:]), smoothing)
 
 
 def scored(documents: DataFrame, models: Models) -> DataFrame:
     """``documents`` with a struct ``loss``: ``words``, ``target``, ``background`` and their ``difference``.
 
-    The lower the difference, the nearer a text is to the wanted ones. Missing
-    texts and texts without words have no words and no losses (0).
+    Losses are means per word, in nats. The lower the difference, the nearer a
+    text is to the wanted ones. Missing texts and texts without words have no
+    words and no losses (0).
     """
-    shared = documents.sparkSession.sparkContext.broadcast(models)
-
-    @F.pandas_udf("words long, target double, background double, difference double")
-    def loss(texts: pd.Series) -> pd.DataFrame:
-        found = [shared.value.losses(t) for t in texts]
-        return pd.DataFrame([(n, a, b, a - b) for n, a, b in found], columns=["words", "target", "background", "difference"])
-
-    return documents.withColumn("loss", loss(F.col("text")))
+    bits, size, totals, unknown, smoothing = models.bits, models.size, models.totals, models.unknown, models.smoothing
+    parts = documents.withColumn("_part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(_parts(documents)))).groupBy("_part")
+
+    def asked(table: pa.Table) -> pa.Table:
+        keys = np.unique(np.concatenate(grams([word_hashes(t) for t in table["text"].to_pylist()])))
+        rows = [(r, _packed_keys(keys[s])) for r, s in _ranges(keys, bits)]
+        return pa.table({"range": pa.array([r for r, _ in rows], pa.int64()), "part": pa.array([table["_part"][0].as_py()] * len(rows), pa.int64()),
+                         "keys": pa.array([k for _, k in rows], pa.binary())})
+
+    def answered(asking: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        keys, counts = np.zeros(0, np.uint64), np.zeros((2, 1), np.uint64)
+        if len(known):
+            keys = _unpacked_keys(known["keys"].iloc[0])
+            counts = np.pad([unpacked(known[c].iloc[0]) for c in ("everywhere", "wanted")], ((0, 0), (0, 1)))
+        keys = np.append(keys, np.uint64(0))  # the last entry is for what the models don't hold
+        rows = []
+        for r, part, data in zip(asking["range"], asking["part"], asking["keys"], strict=True):
+            wanted = _unpacked_keys(data)
+            at = np.searchsorted(keys[:-1], wanted)
+            found = counts[:, np.where(keys[at] == wanted, at, len(keys) - 1)]
+            rows.append((part, r, packed(found[0]), packed(found[1])))
+        return pd.DataFrame(rows, columns=["part", "range", "everywhere", "wanted"])
+
+    def losses(table: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = [word_hashes(t) for t in table["text"].to_pylist()]
+        n = np.array([len(t) for t in texts], int)
+        means = np.zeros((2, len(texts)))
+        if n.any() and size:
+            words, pairs = grams(texts)
+            at = np.unique(np.concatenate([words, pairs]), return_inverse=True)[1]
+            word, pair = at[: len(words)], at[len(words) :]
+            answers = answers.sort_by("range")
+            everywhere, good = [np.concatenate([unpacked(x) for x in answers[c].to_pylist()]).astype(float) for c in ("everywhere", "wanted")]
+            known, later = everywhere[word] > 0, np.flatnonzero(pairs)
+            for k, counts, total, rare in ((0, good, totals[1], unknown[1]), (1, everywhere, totals[0], unknown[0])):
+                p = (np.where(known, counts[word], rare) + 1) / (total + size + 1)
+                p[later] = (counts[pair[later]] + smoothing * p[later]) / (counts[word[later - 1]] + smoothing)
+                means[k, n > 0] = -np.add.reduceat(np.log(p), (np.cumsum(n) - n)[n > 0]) / n[n > 0]
+        loss = pa.StructArray.from_arrays([pa.array(x) for x in (n, *means, means[0] - means[1])], ["words", "target", "background", "difference"])
+        return table.drop_columns(["_part"]).append_column("loss", loss)
+
+    answers = (parts.applyInArrow(asked, "range long, part long, keys binary").groupBy("range")
+               .cogroup(models.counts.groupBy("range"))
+               .applyInPandas(answered, "part long, range long, everywhere binary, wanted binary"))
+    kind = T.StructType([T.StructField("words", T.LongType()), *[T.StructField(c, T.DoubleType()) for c in ("target", "background", "difference")]])
+    return parts.cogroup(answers.groupBy("part")).applyInArrow(losses, T.StructType([*documents.schema.fields, T.StructField("loss", kind)]))

@@ -68,7 +68,7 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much nearer each document is to those labelled good than to the whole corpus."""
-    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    documents, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
     good = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
             .where("quality = 1 and toxic = 0"))
     return domain_score.scored(documents, domain_score.fit(documents, good)).select("doc_id", "loss.*")

@@ -186,6 +186,22 @@ def test_wanted_texts_score_lower(spark):
     assert domain_score.scored(docs, domain_score.fit(docs.limit(0), wanted)).first()["loss"]["target"] == 0.0
 
 
+def test_losses_count_rare_words_in_a_large_corpus(spark):
+    # Twice in 30 million characters is enough to be in the vocabulary.
+    texts = ["seldom seen words", "seldom seen words", *["filler " * 430_000] * 10, "only once"]
+    docs = documents(spark, texts)
+    models = domain_score.fit(docs, docs.where("doc_id = 0"))
+    got = {r["doc_id"]: r["loss"] for r in domain_score.scored(docs, models).collect()}
+    assert (models.size, models.unknown) == (4, (2, 0))
+
+    def loss(first, later, before, total):  # three words, each pair as frequent as its words
+        alone = (first + 1) / (total + 5)
+        return -(np.log(alone) + 2 * np.log((later + 50 * alone) / (before + 50))) / 3
+
+    assert got[0]["target"] == pytest.approx(loss(1, 1, 1, 3))
+    assert got[1]["background"] == pytest.approx(loss(2, 2, 2, 4_300_008))
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # The people, numbers and addresses are made up for the test.
     texts = ["Mail a.b@mail.org or A.B@mail.org. Call +1 (017) 555-7713, that is +1 017 555 7713.", "a.b@mail.org and c.d@mail.org",
