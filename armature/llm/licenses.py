@@ -9,6 +9,8 @@ a notice of that family; otherwise the licence is unknown.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -32,6 +34,7 @@ NOTICES = {
         "SPDX-License-Identifier: BSD-3-Clause"],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "Released under the GPL.", "Released under GPLv2.", "Released under GPLv3.", "Licensed under GPL-3.0.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: GPL-3.0-or-later"],
     "lgpl": [
@@ -41,26 +44,47 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0"],
     "cc-by": [
-        "Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+        "CC BY 4.0", "Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": [
-        "Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+        "CC BY-SA 4.0", "Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": [
-        "Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+        "CC BY-NC 4.0", "Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc0": [
         "Released into the public domain under CC0 1.0.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
     "proprietary": [
-        "Copyright. All rights reserved.", "No part of this publication may be reproduced without the prior written permission of the publisher."],
+        "All rights reserved.", "Copyright. All rights reserved.", "No part of this publication may be reproduced without the prior written permission of the publisher."],
 }
-# Sentences about licences that grant none.
+# Sentences that share words with notices but grant nothing.
 OTHER = [
     "He lost his driver's license after the accident.", "The court ruled on copyright infringement last week.",
     "You need a licence to fish in this lake.", "She asked permission to leave the room.",
     "The warranty covers repairs for two years.", "Permission was denied by the city council.",
     "The bar had its liquor license revoked.", "A software license can be expensive for small firms.",
-    "The minister spoke about copyright reform.", "They were licensed to sell food at the public market."]
-# Every notice has one of these; a paragraph without any is not looked at further.
-CUE = r"(?i)licen[cs]e|copyright|permission|permitted|public domain"
+    "The minister spoke about copyright reform.",     "They were licensed to sell food at the public market.", "All rights of the workers were defended in court.",
+    "The front seats are reserved for guests.", "The book was released under a different title."]
+# Words and names that speak of licences. Without one, only the wording of a known notice makes a paragraph a notice.
+CUE = (r"(?i)licen[cs]e|copyright|permission|permitted|public domain|rights reserved|creative commons"
+       r"|(?<![\p{L}\p{N}])(?:[al]?gpl|spdx|cc0|cc[ -]by)")
+
+
+def _signs(overlap: float) -> str:
+    """A pattern that every text with a share of ``overlap`` of some notice's words and pairs fits.
+
+    Of each notice it has as many words, longest first, as leave less than that
+    share to a text with none of them.
+    """
+    signs = set()
+    for notice in (n for texts in NOTICES.values() for n in texts):
+        words = re.findall(r"[^\W_][\w.-]*[^\W_]|[^\W_]", notice.lower())
+        grams = {(w,) for w in words} | set(zip(words, words[1:], strict=False))
+        chosen: set[str] = set()
+        for word in sorted(set(words), key=lambda w: (-len(w), w)):
+            if sum(chosen.isdisjoint(g) for g in grams) < overlap * len(grams):
+                break
+            chosen.add(word)
+        signs |= chosen
+    return r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(re.escape(w) for w in sorted(signs)) + r")(?![\p{L}\p{N}])"
 
 
 def _grams(text: Column) -> Column:
@@ -98,19 +122,26 @@ def licences(documents: DataFrame, overlap: float = 0.5) -> DataFrame:
 
     A paragraph is a line. Its family is ``unknown`` if the classifier is not
     sure enough, or if less than ``overlap`` of the wording of every notice of the
-    predicted family is in it. Paragraphs that grant no licence, and missing or
+    predicted family is in it; such a paragraph must have a word or name that
+    speaks of licences. Paragraphs that grant no licence, and missing or
     empty texts, give no row; repeated rows repeat theirs.
     """
     model, cutoff = train(documents.sparkSession)
     families = F.array(*[F.lit(f) for f in [*NOTICES, "none"]])
     known = documents.sparkSession.createDataFrame([(f, t) for f, texts in NOTICES.items() for t in texts], "family string, notice string")
     known = known.select("family", _grams(F.col("notice")).alias("grams")).groupBy("family").agg(F.collect_list("grams").alias("known"))
-    lines = (documents.where(F.col("text").rlike(CUE)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-             .where(F.col("notice").rlike(CUE)).withColumn("grams", _grams(F.col("notice"))))
+    signs = _signs(overlap)
+
+    def notable(text: str) -> Column:
+        return F.col(text).rlike(signs) | F.col(text).rlike(CUE)
+
+    lines = (documents.where(notable("text")).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
+             .where(notable("notice")).withColumn("grams", _grams(F.col("notice"))))
     found = (model.transform(lines).withColumn("probability", F.array_max(vector_to_array("probability")))
              .withColumn("family", F.element_at(families, (F.col("prediction") + 1).cast("int"))).where("family <> 'none'"))
     # One row per licence family.
     same = F.array_max(F.transform("known", lambda k: F.size(F.array_intersect(k, "grams")) / F.size(k)))
     return (found.join(F.broadcast(known), "family").withColumn("overlap", same)
             .withColumn("family", F.when((F.col("probability") >= cutoff) & (F.col("overlap") >= overlap), F.col("family")).otherwise("unknown"))
+            .where((F.col("family") != "unknown") | F.col("notice").rlike(CUE))
             .select("doc_id", "line", "family", "probability", "overlap", "notice"))

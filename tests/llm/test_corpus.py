@@ -224,3 +224,9 @@ def test_licence_notices(spark):
     found = licenses.licences(documents(spark, texts)).collect()
     assert sorted((r["doc_id"], r["line"], r["family"]) for r in found) == [(0, 1, "mit"), (1, 0, "apache-2.0")]
     assert licenses.licences(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_short_licence_notices(spark):
+    texts = ["Some text.\nAll rights reserved.", "Released under GPLv3", "CC BY-SA 4.0", "Every citizen has rights.\nThe following conditions were published."]
+    found = licenses.licences(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["line"], r["family"]) for r in found) == [(0, 1, "proprietary"), (1, 0, "gpl"), (2, 0, "cc-by-sa")]
