@@ -68,6 +68,10 @@ CUE = (r"(?i)licen[cs]e|copyright|permission|permitted|public domain|rights rese
        r"|(?<![\p{L}\p{N}])(?:[al]?gpl|spdx|cc0|cc[ -]by)")
 
 
+def _words(notice: str) -> list[str]:
+    return re.findall(r"[^\W_][\w.-]*[^\W_]|[^\W_]", notice.lower())
+
+
 def _signs(overlap: float) -> str:
     """A pattern that every text with a share of ``overlap`` of some notice's words and pairs fits.
 
@@ -76,7 +80,7 @@ def _signs(overlap: float) -> str:
     """
     signs = set()
     for notice in (n for texts in NOTICES.values() for n in texts):
-        words = re.findall(r"[^\W_][\w.-]*[^\W_]|[^\W_]", notice.lower())
+        words = _words(notice)
         grams = {(w,) for w in words} | set(zip(words, words[1:], strict=False))
         chosen: set[str] = set()
         for word in sorted(set(words), key=lambda w: (-len(w), w)):
@@ -94,6 +98,38 @@ def _grams(text: Column) -> Column:
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda x: x.contains(" "))))
 
 
+def _paragraphs(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``notice``: lines with those they run on into, and the first one's number.
+
+    A line runs on into the next unless it ends a sentence, one of them is blank,
+    or the next begins with the first two words of a notice.
+    """
+    firsts = {tuple(re.findall(r"[\w.-]*\w", n)[:2]) for texts in NOTICES.values() for n in texts}
+    opening = r"^\s*$|^[^\p{L}\p{N}]*(?:" + "|".join(r"[^\p{L}\p{N}]+".join(map(re.escape, f)) for f in sorted(firsts)) + r")(?![\p{L}\p{N}])"
+    begins = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (i == 0) | F.get("lines", i).rlike(opening)
+                      | F.get("lines", i - 1).rlike(r"^\s*$|[.!?:][\"')\]]*\s*$"))
+
+    def paragraph(i: Column, k: Column) -> Column:
+        end = F.coalesce(F.get("begins", k + 1), F.size("lines"))
+        return F.struct(i.alias("line"), F.array_join(F.slice("lines", i + 1, end - i), "\n").alias("notice"))
+
+    return (documents.select("doc_id", F.split("text", "\n").alias("lines")).withColumn("begins", begins)
+            .select("doc_id", F.inline(F.transform("begins", paragraph))))
+
+
+def _trimmed(paragraphs: DataFrame) -> DataFrame:
+    """Without the lines before and after those that have two neighbouring words of a notice, such as headings."""
+    pairs = {p for texts in NOTICES.values() for n in texts for p in zip(_words(n), _words(n)[1:], strict=False)}
+    gap = r"[^\p{L}\p{N}]+"
+    pattern = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(re.escape(a) + gap + re.escape(b) for a, b in sorted(pairs)) + r")(?![\p{L}\p{N}])"
+    worded = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike(pattern))
+    first, last = F.coalesce(F.array_min("worded"), F.lit(0)), F.coalesce(F.array_max("worded"), F.size("lines") - 1)
+    return (paragraphs.withColumn("lines", F.split("notice", "\n"))
+            .withColumn("worded", F.when(F.size("lines") > 1, worded))
+            .select("doc_id", (F.col("line") + first).alias("line"),
+                    F.array_join(F.slice("lines", first + 1, last - first + 1), "\n").alias("notice")))
+
+
 def train(spark: SparkSession, versions: int = 30, missed: float = 0.05) -> tuple[PipelineModel, float]:
     """The classifier, and the probability under which a licence counts as unknown.
 
@@ -120,7 +156,8 @@ def train(spark: SparkSession, versions: int = 30, missed: float = 0.05) -> tupl
 def licences(documents: DataFrame, overlap: float = 0.5) -> DataFrame:
     """Licence notices: ``doc_id``, ``line``, ``family``, ``probability``, ``overlap`` and the ``notice``.
 
-    A paragraph is a line. Its family is ``unknown`` if the classifier is not
+    A paragraph is a line with those that it runs on into, and ``line`` is where
+    the notice starts. Its family is ``unknown`` if the classifier is not
     sure enough, or if less than ``overlap`` of the wording of every notice of the
     predicted family is in it; such a paragraph must have a word or name that
     speaks of licences. Paragraphs that grant no licence, and missing or
@@ -135,8 +172,8 @@ def licences(documents: DataFrame, overlap: float = 0.5) -> DataFrame:
     def notable(text: str) -> Column:
         return F.col(text).rlike(signs) | F.col(text).rlike(CUE)
 
-    lines = (documents.where(notable("text")).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-             .where(notable("notice")).withColumn("grams", _grams(F.col("notice"))))
+    lines = (_paragraphs(documents.where(notable("text"))).where(notable("notice")).transform(_trimmed)
+             .withColumn("grams", _grams(F.col("notice"))))
     found = (model.transform(lines).withColumn("probability", F.array_max(vector_to_array("probability")))
              .withColumn("family", F.element_at(families, (F.col("prediction") + 1).cast("int"))).where("family <> 'none'"))
     # One row per licence family.

@@ -230,3 +230,14 @@ def test_short_licence_notices(spark):
     texts = ["Some text.\nAll rights reserved.", "Released under GPLv3", "CC BY-SA 4.0", "Every citizen has rights.\nThe following conditions were published."]
     found = licenses.licences(documents(spark, texts)).collect()
     assert sorted((r["doc_id"], r["line"], r["family"]) for r in found) == [(0, 1, "proprietary"), (1, 0, "gpl"), (2, 0, "cc-by-sa")]
+
+
+def test_licence_notices_over_several_lines(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:")
+    texts = [f"A title\n\n{gpl}\n\nMore text.", f"Some words.\n{bsd}", "A title\nReleased under the MIT License.\nAll rights reserved.",
+             "of the people and the city in a list of words without an end\nLicensed under CC BY-NC 4.0."]
+    found = licenses.licences(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["line"], r["family"]) for r in found) == [
+        (0, 2, "gpl"), (1, 1, "bsd"), (2, 1, "mit"), (2, 2, "proprietary"), (3, 1, "cc-by-nc")]
