@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armature.llm import (
     article,
+    cap_filters,
+    clustering,
     decontamination,
     domain_score,
     language,
@@ -15,6 +19,7 @@ from armature.llm import (
     mixing,
     near_duplicates,
     nearest,
+    ranked_search,
     surrogates,
 )
 from armature.sources.tables import table_path
@@ -83,3 +88,26 @@ def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced; the key comes from the session's settings."""
     key = spark.conf.get("spark.armature.surrogateKey", "armature")
     return surrogates.pseudonymised(table(spark, folder, "documents"), key).select("doc_id", "replaced", "text")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings with their inertia and the hash of their centroid."""
+    vectors = clustering.integer_vectors(table(spark, folder, "embeddings"))
+    rows, centroids = clustering.clustered(vectors, clustering.hashed_start(vectors))
+    inertia = dict(rows.groupBy("cluster").agg(F.sum("distance")).collect())
+    facts = spark.createDataFrame(
+        [(at, inertia[at], sum(inertia.values()), sha256(",".join(map(str, centroid)).encode()).hexdigest())
+         for at, centroid in enumerate(centroids) if at in inertia],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding how many others are near to it, and the group they form."""
+    return cap_filters.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
