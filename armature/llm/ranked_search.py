@@ -147,7 +147,7 @@ def _searched(documents: DataFrame, queries: Queries, totals: tuple[int, int], k
     return documents.select("doc_id", "text").mapInArrow(search, "item_id long, doc_id long, score long")
 
 
-def ranked(documents: DataFrame, items: DataFrame, k: int = 50, places: int = 1024, block_chars: int = 4_000_000,
+def ranked(documents: DataFrame, items: DataFrame, k: int = 50, places: int = 4096, block_chars: int = 4_000_000,
            together: int = 256) -> DataFrame:
     """The ``k`` documents (``doc_id``, ``text``) that match each item (``item_id``, ``text``) best.
 
