@@ -169,7 +169,9 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.95, codes: in
         filtered, "key long, copies long, size int, vector binary, filters binary, filter array<int>"), "filters")
     bucket = ["size", "filter"]
     each_filter = passing.withColumn("filter", F.explode("filter"))
-    crowded = (each_filter.groupBy(*bucket).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts")).where("parts > 1"))
+    # Usually few or none: written, so that Spark knows their size and need not shuffle the vectors to join them.
+    crowded = stored(each_filter.groupBy(*bucket).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
+                     .where("parts > 1"), "crowded-filters")
     part = F.pmod(F.xxhash64("key"), F.coalesce("parts", F.lit(1))).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
     dealt = (each_filter.join(crowded, bucket, "left").withColumn("part", part).withColumn("other", other)

@@ -1,11 +1,9 @@
 """Corpus operators on small invented documents: planted cases, brute force, and odd rows."""
 
-import os
 import random
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from armature.llm import (
@@ -22,15 +20,9 @@ from armature.llm import (
 )
 from armature.llm.words import shingles, word_hashes
 
-ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 SCHEMA = "doc_id long, text string, lang string, source string, row string"
 
 
-@pytest.fixture(autouse=True)
-def package_on_workers(spark):
-    SparkContext._active_spark_context.environment["PYTHONPATH"] = ROOT
-
-
 def words(seed, n, letters="abcdefghij"):
     rng = random.Random(seed)
     return ["".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(n)]
