@@ -23,13 +23,13 @@ def designed_labels(arms: DataFrame) -> DataFrame:
     return arms.select("experiment_id", "arm").distinct()
 
 
-def counted_exposures(
+def usable_exposures(
     exposures: DataFrame,
     experiments: DataFrame,
     arms: DataFrame,
     require_before_end: bool = False,
 ) -> DataFrame:
-    """Distinct exposures with a user, a designed arm label and a time not before the start.
+    """Exposure rows, copies included, with a user, a designed arm label and a time not before the start.
 
     With ``require_before_end`` the exposure must also fall before the
     experiment's end (the usable window of the clean exposure table).
@@ -43,7 +43,17 @@ def counted_exposures(
     )
     if require_before_end:
         e = e.where(F.col("exposed_ts") < F.col("end_ts"))
-    return e.drop("start_ts", "end_ts").dropDuplicates(["exposure_id"])
+    return e.drop("start_ts", "end_ts")
+
+
+def counted_exposures(
+    exposures: DataFrame,
+    experiments: DataFrame,
+    arms: DataFrame,
+    require_before_end: bool = False,
+) -> DataFrame:
+    """Usable exposures, each once."""
+    return usable_exposures(exposures, experiments, arms, require_before_end).dropDuplicates(["exposure_id"])
 
 
 def exposure_problems(exposures: DataFrame, experiments: DataFrame, arms: DataFrame) -> DataFrame:

@@ -153,6 +153,13 @@ def comparison_frame(arms: DataFrame, metrics: DataFrame | None = None) -> DataF
     return frame
 
 
+def single_control_frame(arms: DataFrame) -> DataFrame:
+    """Every (experiment, treatment arm) with its control, of experiments that have exactly one control."""
+    controls = arms.where("is_control").groupBy("experiment_id").agg(
+        F.count_distinct("arm").alias("_controls"), F.max("arm").alias("control_arm")).where("_controls = 1")
+    return arms.where("not is_control").select("experiment_id", "arm").distinct().join(controls.drop("_controls"), "experiment_id")
+
+
 def long_values(units: DataFrame, metrics: dict[str, str] | None = None) -> DataFrame:
     """Unit values in long form: experiment_id, arm, userid, metric, x (non-NULL)."""
     metrics = metrics or METRIC_COLUMNS
