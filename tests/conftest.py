@@ -47,3 +47,17 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """Writes made-up rows as a folder of input tables."""
+    from armature.sources.tables import table_path
+    from rows import frame
+
+    def write(**tables):
+        for name, rows in tables.items():
+            frame(spark, name, rows).write.parquet(table_path(str(tmp_path), name))
+        return str(tmp_path)
+
+    return write

@@ -1,43 +1,12 @@
 """Jobs on a few made-up rows whose results are worked out by hand."""
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date
 
 import pytest
 
 from armature.operators.units import clean_units
 from armature.plans import behaviour, exposure, overview, telemetry
-from armature.sources.schemas import TABLES
-from armature.sources.tables import table_path
-
-START = datetime(2026, 3, 1, 12, tzinfo=timezone.utc)
-
-
-def at(days: float) -> datetime:
-    return START + timedelta(days=days)
-
-
-def frame(spark, name, rows):
-    """Rows given as dicts; columns left out are NULL."""
-    schema = TABLES[name]
-    return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
-
-
-@pytest.fixture
-def folder(spark, tmp_path):
-    def write(**tables):
-        for name, rows in tables.items():
-            frame(spark, name, rows).write.parquet(table_path(str(tmp_path), name))
-        return str(tmp_path)
-
-    return write
-
-
-ARMS = [dict(experiment_id=e, arm=a, weight=0.5, is_control=a == "c") for e in (1, 2) for a in ("c", "t")]
-
-
-def result(user, arm, rounds, day, r7="True", experiment=1):
-    return dict(experiment_id=experiment, userid=user, version=arm, sum_gamerounds=rounds, retention_1="False",
-                retention_7=r7, loaded_at=at(day))
+from rows import ARMS, EXPERIMENTS, at, event, exposed, frame, result
 
 
 def test_clean_units(spark):
@@ -50,17 +19,6 @@ def test_clean_units(spark):
     assert sorted(map(tuple, got)) == [(1, 1, "c", 3, 0, 0), (1, 3, "t", None, 0, None)]
 
 
-def event(number, user, kind, day, **more):
-    return dict(event_id=number, userid=user, event_type=kind, event_ts=at(day), received_ts=at(day + more.pop("late", 0)), **more)
-
-
-def exposed(number, user, arm, day):
-    return dict(exposure_id=number, experiment_id=1, userid=user, arm=arm, exposed_ts=at(day), received_ts=at(day), source="client")
-
-
-EXPERIMENTS = [dict(experiment_id=1, exp_key="k", description="", start_ts=at(0), end_ts=at(10), status="completed", salt="s")]
-
-
 def test_return_after_a_gate(spark, folder):
     events = [
         event(1, 1, "gate_reached", 1), event(1, 1, "gate_reached", 1, late=3), event(2, 1, "round_end", 2),  # gate: back; round: not

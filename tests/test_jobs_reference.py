@@ -8,10 +8,27 @@ import os
 
 import pytest
 
-from armature.plans import adjusted, analysis, behaviour, exposure, overview, results, robust, segments, summaries, telemetry, upsert
-from reference import compare
+from armature.plans import (
+    adjusted,
+    analysis,
+    attribution,
+    behaviour,
+    distribution,
+    exposure,
+    losses,
+    overview,
+    results,
+    robust,
+    segments,
+    summaries,
+    telemetry,
+    trends,
+    upsert,
+)
+from reference import compare, duckdb_rows
 
-MODULES = [adjusted, results, upsert, analysis, robust, summaries, segments, exposure, telemetry, behaviour, overview]
+MODULES = [adjusted, results, upsert, analysis, robust, summaries, segments, exposure, telemetry, behaviour, overview,
+           losses, attribution, distribution, trends]
 SLOW = {"unit_table_upsert"}
 
 
@@ -44,5 +61,14 @@ def test_odd_rows(spark, data_root, fn):
     assert not problems, "\n".join(problems)
 
 
+def test_overlap_of_experiments_is_near_the_exact_one(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    exact = {row[:3]: row[3:] for row in duckdb_rows(attribution.EXACT_OVERLAP_SQL, root)[1]}
+    found = {tuple(row)[:3]: tuple(row)[3:] for row in attribution.exposure_overlap_sketches(spark, root).collect()}
+    assert set(found) == set(exact)
+    off = [max(abs(a - b) for a, b in zip(found[k], v, strict=True)) / v[2] for k, v in exact.items()]
+    assert sum(x > 0.05 for x in off) <= 0.05 * len(off)
+
+
 def test_job_count():
     assert len(JOBS) >= 60
