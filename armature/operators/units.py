@@ -105,6 +105,12 @@ def units_from_state(state: DataFrame) -> DataFrame:
     )
 
 
+def contaminated_from_state(state: DataFrame) -> DataFrame:
+    """Keys seen under several arm labels, with the labels."""
+    return state.where(F.size("arms_seen") > 1).select(
+        *KEY, F.array_join("arms_seen", ",").alias("belong_groups"), F.size("arms_seen").cast("long").alias("group_cnt"))
+
+
 def clean_units(results: DataFrame, arms: DataFrame) -> DataFrame:
     """One clean unit row per (experiment, user) from a raw result export."""
     return units_from_state(reduce_unit_rows(encoded_rows(valid_result_rows(results, arms))))

@@ -15,7 +15,7 @@ from armature.operators import quality as Q
 from armature.operators import units as U
 from armature.plans import common
 from armature.plans.sqlparts import COUNTS_CTE, PAIRS_CTE, UNITS_CTE, flag_sql, half_up_sql
-from armature.plans.workspace import run_dir
+from armature.plans.workspace import run_dir, stored
 from armature.sources import replace_table, write_summary
 
 
@@ -109,19 +109,21 @@ def ingest_results(spark: SparkSession, root: str, out_dir: str | None = None) -
     flag values; count rows that fail to encode; quarantine rows with an
     unknown arm label; write the contaminated-user detail; replace the unit
     table, so a rerun over the same input leaves the same table. The returned
-    frame reads the written unit table, which cuts the lineage.
+    frame reads the written unit table, which cuts the lineage. The export is
+    reduced to one row per user once, for the contaminated users and the units alike.
     """
     out_dir = out_dir or run_dir(spark, "ingest_results")
     t = common.tables(spark, root)
     raw = t.player_results
     arms = t.experiment_arms
-    replace_table(Q.value_profile(raw), os.path.join(out_dir, "flag_profile"))
-    replace_table(Q.conversion_audit(raw), os.path.join(out_dir, "conversion_audit"))
+    profile_path = os.path.join(out_dir, "flag_profile")
+    replace_table(Q.value_profile(raw), profile_path)
+    replace_table(Q.failed_in_profile(spark.read.parquet(profile_path)), os.path.join(out_dir, "conversion_audit"))
     replace_table(U.unknown_arm_rows(raw, arms), os.path.join(out_dir, "quarantine_unknown_arm"))
-    valid = U.valid_result_rows(raw, arms)
-    replace_table(Q.contaminated_units(valid), os.path.join(out_dir, "contaminated_units"))
+    state = stored(U.reduce_unit_rows(U.encoded_rows(U.valid_result_rows(raw, arms))), "unit-state")
+    replace_table(U.contaminated_from_state(state), os.path.join(out_dir, "contaminated_units"))
     units_path = os.path.join(out_dir, "units")
-    replace_table(U.clean_units(raw, arms), units_path, partition_by=("experiment_id",))
+    replace_table(U.units_from_state(state), units_path, partition_by=("experiment_id",))
     return spark.read.schema(U.UNITS_SCHEMA).parquet(units_path).select(*U.UNIT_COLUMNS)
 
 
@@ -151,11 +153,12 @@ def daily_experiment_review(spark: SparkSession, root: str, out_dir: str | None
     """
     out_dir = out_dir or run_dir(spark, "daily_experiment_review")
     t = common.tables(spark, root)
-    valid = U.valid_result_rows(t.player_results, t.experiment_arms)
-    replace_table(Q.contaminated_units(valid), os.path.join(out_dir, "contaminated_units"))
-    replace_table(Q.contamination_count(valid), os.path.join(out_dir, "contamination_count"))
+    state = stored(U.reduce_unit_rows(U.encoded_rows(U.valid_result_rows(t.player_results, t.experiment_arms))), "unit-state")
+    replace_table(U.contaminated_from_state(state), os.path.join(out_dir, "contaminated_units"))
+    several = F.count_if(F.size("arms_seen") > 1).alias("cross_group_error_user_count")
+    replace_table(state.groupBy("experiment_id").agg(several), os.path.join(out_dir, "contamination_count"))
     units_path = os.path.join(out_dir, "units")
-    replace_table(U.clean_units(t.player_results, t.experiment_arms), units_path)
+    replace_table(U.units_from_state(state), units_path)
     units = spark.read.parquet(units_path)
     replace_table(Q.total_units(units), os.path.join(out_dir, "total_units"))
     labels = units.select(
@@ -183,11 +186,12 @@ def results_batch_validation(spark: SparkSession, root: str, out_dir: str | None
 
     Reasons, first failing wins: unknown_experiment, null_userid,
     unknown_arm, bad_flag, bad_rounds, then 'repeat' for the second and later
-    copies of an identical row within one batch; 'ok' otherwise. Rejected
-    rows are quarantined with their reason; accepted rows are what the merge
-    receives.
+    copies of an identical row within one batch; 'ok' otherwise. Rows without a
+    designed arm label are quarantined with their reason. All others are merged into
+    the unit table, which keeps an unusable flag or number of rounds as NULL; those
+    that are not 'ok' are recorded in a table of their own.
     """
-    from armature.plans.upsert import batch_counts, classify_batches
+    from armature.plans.upsert import apply_batches, batch_counts, classify_batches
 
     out_dir = out_dir or run_dir(spark, "results_batch_validation")
     t = common.tables(spark, root)
@@ -195,7 +199,14 @@ def results_batch_validation(spark: SparkSession, root: str, out_dir: str | None
     path = os.path.join(out_dir, "classified")
     replace_table(classified, path, partition_by=("reason",))
     rows = spark.read.parquet(path)
-    replace_table(rows.where(F.col("reason") != "ok"), os.path.join(out_dir, "quarantine"))
+    rejected = F.col("reason").isin("unknown_experiment", "null_userid", "unknown_arm")
+    replace_table(rows.where(rejected), os.path.join(out_dir, "quarantine"))
+    replace_table(rows.where(~rejected & (F.col("reason") != "ok")), os.path.join(out_dir, "flawed"))
+    # A repeated row has its first copy among those that are ok.
+    merged = rows.where(~rejected & (F.col("reason") != "repeat")).drop("reason", "copies")
+    snapshot = apply_batches(spark, merged, out_dir, at_once=True)
+    if snapshot:
+        replace_table(U.units_from_state(spark.read.parquet(snapshot)), os.path.join(out_dir, "units"))
     return batch_counts(rows)
 
 

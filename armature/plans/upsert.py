@@ -114,6 +114,7 @@ def apply_batches(
     out_dir: str,
     days: list[str] | None = None,
     stop_after: int | None = None,
+    at_once: bool = False,
 ) -> str | None:
     """Merge accepted rows batch by batch (by ``batch_day``), resuming from markers.
 
@@ -122,17 +123,20 @@ def apply_batches(
     may arrive late and in any order, and rows added to a merged day are not
     lost; merging known rows again changes nothing. Snapshots are numbered in
     the order of the merges. Returns the path of the latest one. ``stop_after``
-    applies at most that many batches (a later call resumes).
+    applies at most that many batches (a later call resumes); ``at_once`` merges
+    them in one step, with the same result and one snapshot.
     """
     contents = _day_contents(accepted)
     step, applied = _applied(spark, out_dir)
     open_days = [d for d in sorted(contents) if (days is None or d in days) and applied.get(d) != contents[d]]
-    for day in open_days[:stop_after]:
+    open_days = open_days[:stop_after]
+    for group in [open_days] if at_once and open_days else [[day] for day in open_days]:
         state = spark.read.parquet(_snapshot(out_dir, step)) if step else None
-        batch = accepted.where(F.col("batch_day") == F.lit(day).cast("date"))
+        batch = accepted.where(F.col("batch_day").cast("string").isin(group))
         step += 1
         merge_batch(state, U.encoded_rows(batch)).write.mode("overwrite").parquet(_snapshot(out_dir, step))
-        _mark_applied(spark, out_dir, step, day, contents[day])
+        for day in group:
+            _mark_applied(spark, out_dir, step, day, contents[day])
     return _snapshot(out_dir, step) if step else None
 
 

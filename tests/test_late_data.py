@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from armature.functions import utc_date
 from armature.operators import exposures, robust
 from armature.operators import units as U
-from armature.plans import common, upsert
+from armature.plans import common, telemetry, upsert
+from armature.plans import results as results_plan
 from armature.sources.schemas import GAME_EVENTS
+from armature.sources.tables import table_path
 from armature.streaming import jobs, tables
 from armature.streaming.jobs import UNITS_SCHEMA
+from rows import ARMS, EXPERIMENTS, at, event, frame, result
 
 
 def _accepted(spark, data_root):
@@ -82,3 +85,32 @@ def test_result_table_keeps_the_newest_row_of_each_key(spark):
     assert put(tables.WHOLE, [(3, 1)]) == {1: 5, 2: 6, 3: 1}
     assert spark.read.parquet(tables.version_path(path, tables.WHOLE)).count() == 3
     assert put(tables.WHOLE + 1, [(1, 9)]) == {1: 9, 2: 6, 3: 1}
+
+
+def test_event_table_keeps_the_earliest_copy_in_either_order(spark, tmp_path):
+    early, late = (event(1, 1, "round_end", 0, late=d) for d in (1, 5))
+    other, undated = event(2, 1, "ad_view", 3), dict(event(3, 1, "ad_view", 3), event_ts=None)
+    results = []
+    for name, runs in {"in_order": ([early, other], [late, undated]), "late_first": ([late, undated], [early, other], [late]), "at_once": ([late, early, other],)}.items():
+        for number, rows in enumerate(runs):
+            root = str(tmp_path / f"{name}{number}")
+            frame(spark, "game_events", rows).write.parquet(table_path(root, "game_events"))
+            found = telemetry.event_log_ingest(spark, root, str(tmp_path / name))
+        results.append(sorted((r["event_id"], r["received_ts"].timestamp()) for r in found.collect()))
+    assert results[0] == results[1] == results[2] == [(1, at(1).timestamp()), (2, at(3).timestamp())]
+
+
+def test_validated_batches_reach_the_unit_table(spark, folder, tmp_path):
+    rows = [result(1, "c", 5, 0), result(1, "c", 5, 0), result(2, "t", -1, 0, "yes"), result(3, "T", 1, 1), result(4, "c", 1, 1, experiment=9)]
+    root = folder(player_results=rows, experiment_arms=ARMS, experiments=EXPERIMENTS)
+    out = str(tmp_path / "out")
+    counts = {(r["batch_day"].day, r["reason"]): r["rows"] for r in results_plan.results_batch_validation(spark, root, out).collect()}
+    assert counts == {(1, "ok"): 1, (1, "repeat"): 1, (1, "bad_flag"): 1, (2, "unknown_arm"): 1, (2, "unknown_experiment"): 1}
+
+    def table(name):
+        return spark.read.parquet(os.path.join(out, name))
+
+    assert sorted(r["userid"] for r in table("quarantine").collect()) == [3, 4]
+    assert sorted(r["reason"] for r in table("flawed").collect()) == ["bad_flag", "repeat"]
+    assert sorted(map(tuple, table("units").collect())) == sorted(map(tuple, upsert.unit_table_upsert(spark, root).collect()))
+    assert sorted(r["userid"] for r in table("units").collect()) == [1, 2]
