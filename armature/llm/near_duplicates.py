@@ -114,6 +114,45 @@ def _with_neighbour(shared: DataFrame, least: float) -> DataFrame:
             .mapInPandas(adjacent, "text_key long, first long"))
 
 
+def _across_groups(shared: DataFrame, roots: DataFrame, content: DataFrame, least: float) -> DataFrame:
+    """The pairs that can be similar among texts that share a sketch but are in different groups so far.
+
+    Where many texts share a passage, two similar ones may have met neither as
+    head nor as neighbour. Their symbols are ordered from rare to common. Of two
+    similar texts, the first symbol that both have lies among the first fifth of the
+    longer one and the first ninth of the shorter one, and enough symbols follow it in both. So
+    texts are joined on their rare symbols only, and a common passage brings nobody
+    together.
+    """
+    group = F.coalesce("root", "text_key").alias("group")
+    crowds = shared.where("n > 2").select("key", "text_key").join(roots, F.col("text_key") == F.col("node"), "left").select("key", "text_key", group)
+    mixed_keys = crowds.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("key")
+    texts = stored(crowds.join(mixed_keys, "key", "left_semi").select("text_key", "group").distinct(), "crowded-texts")
+
+    def symbols_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [np.unique(np.frombuffer(x, np.uint32)).astype(np.int64) for x in batch["symbols"]]
+            yield pd.DataFrame({"text_key": batch["text_key"], "group": batch["group"], "symbols": own})
+
+    symbols = stored(content.join(texts, "text_key").select("text_key", "group", "symbols")
+                     .mapInPandas(symbols_of, "text_key long, group long, symbols array<long>")
+                     .select("text_key", "group", F.explode("symbols").alias("symbol")), "crowded-symbols")
+    common = stored(symbols.groupBy("symbol").agg(F.count("*").alias("texts")).where("texts > 1"), "symbol-counts")
+    ordered = (symbols.join(common, "symbol", "left").groupBy("text_key", "group")
+               .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), "symbol"))).alias("all")))
+    size = F.size("all")
+    first = ordered.select("text_key", "group", size.alias("size"),
+                           F.posexplode(F.slice("all", F.lit(1), size - F.ceil(least * size - 1e-9).cast("int") + 1)).alias("at", "entry"))
+    rare = stored(first.where("entry.texts > 1").select("text_key", "group", "size", "at", "entry.symbol"), "rare-symbols")
+    other = rare.select("symbol", *(F.col(c).alias(f"other_{c}") for c in ("text_key", "group", "size", "at")))
+    needed = least / (1 + least) * (F.col("size") + F.col("other_size")) - 1e-9
+    return (rare.join(other, "symbol")
+            .where("group <> other_group and (size, text_key) < (other_size, other_text_key)")
+            .where((F.col("size") >= least * F.col("other_size") - 1e-9)
+                   & (F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at")) >= needed))
+            .select(F.greatest("text_key", "other_text_key").alias("text_key"), F.least("text_key", "other_text_key").alias("first")).distinct())
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 5, least: float = 0.8, count: int = 12,
                     picks: int = 2) -> DataFrame:
     """``doc_id``, ``row``, ``group_id`` and ``group_row`` for every row of ``documents`` (``doc_id``, ``text``).
@@ -121,9 +160,10 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, least: float = 0.8,
     Rows of one group are linked by similarities of ``least`` or more; the
     group's id is the smallest ``doc_id`` in it. Texts with the same words are
     one node of the graph, however many copies there are. Under each of its
-    sketches a text is compared with the most widely shared text, and with its
-    neighbours by length and by the next sketch. So passages that many documents
-    share cost a few comparisons per document, not one per pair, and no task
+    sketches a text is first compared with the most widely shared text, and with its
+    neighbours by length and by the next sketch, which joins groups of copies at a few
+    comparisons each. Texts that share a sketch but are in different groups then are
+    compared wherever their rare shingles allow the similarity. No task
     holds all texts that share a sketch. Two texts of similarity ``least`` share
     no sketch at all once in some 100,000 cases.
 
@@ -172,10 +212,15 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, least: float = 0.8,
         return pd.Series([aligned_similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), least) >= least - 1e-12
                           for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    links = (candidates.join(content, "text_key")
-             .join(content.select(F.col("text_key").alias("first"), F.col("symbols").alias("other")), "first")
-             .where(similar("symbols", "other")).select(F.col("text_key").alias("a"), F.col("first").alias("b")))
-    roots = components(links)
+    def compared(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(content, "text_key")
+                .join(content.select(F.col("text_key").alias("first"), F.col("symbols").alias("other")), "first")
+                .where(similar("symbols", "other")).select(F.col("text_key").alias("a"), F.col("first").alias("b")))
+
+    roots = components(compared(candidates))
+    rest = compared(stored(_across_groups(shared, roots, content, least), "candidates-across-groups"))
+    # A group is represented by its root, so that its links need not be found again.
+    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
     classes = (texts.select("text_key", "copy").join(roots, F.col("text_key") == F.col("node"), "left")
                .select("text_key", "copy", F.coalesce("root", "text_key").alias("class")))
     firsts = classes.groupBy("class").agg(F.min("copy").alias("first"))

@@ -115,6 +115,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_with_much_text_in_common(spark):
+    """300 pairs share 80% of their text with all others; only the two of a pair are similar enough."""
+    common, texts = words(0, 400), []
+    for pair in range(300):
+        own = words(1000 + pair, 100)
+        for side in range(2):
+            texts.append(" ".join(common + own[:50] + words(5000 + 2 * pair + side, 40) + own[50:]))
+    docs = documents(spark, texts)
+    grams = [set(shingles(word_hashes(t), 5).tolist()) for t in texts[:4]]
+    assert len(grams[0] & grams[1]) >= 0.8 * len(grams[0] | grams[1]) and len(grams[0] & grams[2]) < 0.8 * len(grams[0] | grams[2])
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(600)}
+
+
 def test_benchmark_passages_are_found_in_any_order(spark):
     item, other = words(1, 40), words(2, 40)
     noise = words(3, 300)
