@@ -4,7 +4,9 @@ Every character n-gram of a text (two to four letters, word boundaries
 included) is hashed to an embedding; the text is the average of its
 embeddings, and a linear softmax names the language. Embeddings and softmax
 are trained together by stochastic gradient descent on a bounded sample of
-labelled documents; prediction reads every whole text.
+labelled documents; prediction reads every whole text. A text is rejected if too
+many of its n-grams never occurred in the language it seems to be in, which tells
+an unknown language even where the softmax is sure.
 """
 
 from __future__ import annotations
@@ -31,20 +33,23 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
-    #: Best-language probabilities below this are rejected.
+    #: For each language which n-gram buckets occurred in its training texts.
+    seen: np.ndarray
+    #: Texts of which a smaller share of n-grams is known in the language are rejected.
     cutoff: float
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its calibrated probability; ``und`` for a text without letters."""
-        total, n = np.zeros(len(self.languages), np.float64), 0
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The language, its calibrated probability, and whether to accept it; ``und`` for a text without letters."""
+        total, known, n = np.zeros(len(self.languages), np.float64), np.zeros(len(self.languages), np.int64), 0
         for buckets in subwords(text):
             total += [np.take(w, buckets).sum(dtype=np.float64) for w in self.weights]
+            known += np.array([np.count_nonzero(np.take(s, buckets)) for s in self.seen], np.int64)
             n += len(buckets)
         if not n or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, False
         p = _softmax(total / n + self.bias)
         best = int(p.argmax())
-        return self.languages[best], float(p[best])
+        return self.languages[best], float(p[best]), bool(known[best] >= self.cutoff * n)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -87,20 +92,22 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def train(documents: DataFrame, per_language: int = 600, dimensions: int = 8, rounds: int = 3,
-          rate: float = 2.0, rejected: float = 0.001, seed: int = 17) -> LanguageModel:
+          rate: float = 2.0, rejected: float = 0.005, seed: int = 17) -> LanguageModel:
     """Fit on about ``per_language`` labelled documents of each language.
 
     ``documents`` has ``doc_id``, ``text`` and ``lang``. The sample is chosen by
     a hash of the id, and never holds more than twice ``per_language`` rows per
     language. A fifth of it is kept back to fit the temperature of the
-    probabilities and the cutoff, under which about ``rejected`` of known texts
-    fall. Texts or labels that are missing, and texts without letters, take no
+    probabilities and the cutoff. To every language the texts of the others are an
+    unknown one: the cutoff lies between what all but ``rejected`` of its own texts
+    reach and what 99 in 100 of the others stay under, a quarter of the way, as
+    related languages come nearer than those. Texts or labels that are missing, and texts without letters, take no
     part; without any labelled text the model knows no language.
     """
     known = documents.where("text is not null and lang is not null").select("doc_id", "lang", "text")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0), 0.0)
+        return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0), np.zeros((0, BUCKETS), bool), 0.0)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1e6
     share = F.create_map(*[F.lit(x) for k, n in sorted(counts.items()) for x in (k, min(1.0, per_language / n))])
     chosen = (known.where(draw < share[F.col("lang")])
@@ -120,9 +127,15 @@ def train(documents: DataFrame, per_language: int = 600, dimensions: int = 8, ro
     logits = np.array([shares @ weights[buckets] + bias for buckets, shares, _ in data[cut:] or data])
     truth = np.array([y for *_, y in data[cut:] or data])
     heat = min(np.geomspace(0.25, 8, 41), key=lambda t: -np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean())
-    best = _softmax(logits / heat).max(axis=1)
-    cutoff = min(1.5 / len(languages), float(np.quantile(best, rejected)))
-    return LanguageModel(languages, np.ascontiguousarray((weights / heat).T, np.float32), bias / heat, cutoff)
+    seen = np.zeros((len(languages), BUCKETS), bool)
+    for buckets, _, y in data[:cut]:
+        seen[y, buckets] = True
+    shares = np.array([seen[:, buckets] @ share for buckets, share, _ in data[cut:] or data])
+    own = shares[np.arange(len(truth)), truth]
+    shares[np.arange(len(truth)), truth] = 0
+    cutoff = float(np.quantile(own, rejected))
+    cutoff -= max(0.0, cutoff - float(np.quantile(shares.max(axis=1), 0.99))) / 4
+    return LanguageModel(languages, np.ascontiguousarray((weights / heat).T, np.float32), bias / heat, seen, cutoff)
 
 
 def _descend(data, languages: int, dimensions: int, rounds: int, rate: float, rng) -> tuple[np.ndarray, np.ndarray]:
@@ -162,10 +175,7 @@ def identified(documents: DataFrame, model: LanguageModel, column: str = "langua
 
     @F.pandas_udf("name string, score double, accepted boolean")
     def named(texts: pd.Series) -> pd.DataFrame:
-        m = shared.value
-        found = [m.predict(t) for t in texts]
-        return pd.DataFrame([(name, p, name != UNKNOWN and p >= m.cutoff) for name, p in found],
-                            columns=["name", "score", "accepted"])
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["name", "score", "accepted"])
 
     return documents.withColumn(column, named(F.col("text")))
 

@@ -15,8 +15,10 @@ from armature.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised."""
+    """Documents whose language is recognised; all of them if none has a label to learn from."""
     model = language.train(docs)
+    if not model.languages:
+        return docs
     return language.identified(docs, model, "_language").where("_language.accepted").select(*docs.columns)
 
 

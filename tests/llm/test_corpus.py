@@ -1,5 +1,6 @@
 """Corpus operators on small invented documents: planted cases, brute force, and odd rows."""
 
+import os
 import random
 
 import numpy as np
@@ -49,7 +50,18 @@ def test_language_is_learned_and_odd_texts_are_undetermined(spark):
     assert not language.identified(documents(spark, ["ъыэ щжю ъыщ жюэ"]), model).first()["language"]["accepted"]
     odd = language.identified(odd_rows(spark), model).where("text is null or trim(text) = '' or text rlike '^\\\\s*$'")
     assert {(r["language"]["name"], r["language"]["score"]) for r in odd.collect()} == {("und", 0.0)}
-    assert language.train(docs.limit(0)).predict("abc") == ("und", 0.0)
+    assert language.train(docs.limit(0)).predict("abc") == ("und", 0.0, False)
+
+
+def test_unknown_languages_are_rejected(spark, data_root):
+    """Each language left out of training in turn: its texts go, and those of the others stay."""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).where("text is not null and lang is not null")
+    for left_out in ("en", "fr"):
+        model = language.train(docs.where((F.col("lang") != left_out) & ~language.held_out()))
+        found = language.identified(docs.where(language.held_out()), model).groupBy((F.col("lang") == left_out).alias("unknown")).agg(
+            F.avg(F.col("language.accepted").cast("int")).alias("accepted"))
+        accepted = {r["unknown"]: r["accepted"] for r in found.collect()}
+        assert accepted[True] <= 0.05 and accepted[False] >= 0.99
 
 
 def test_mix_meets_targets_to_the_word(spark):
