@@ -194,6 +194,24 @@ def test_main_text_of_pages(spark):
     assert article.extracted(pages.limit(0), article.Weights()).count() == 0
 
 
+BODY = "<p>First paragraph with a few words.</p><p>Second one, with some more of them.</p>"
+BODY_TEXT = "First paragraph with a few words. Second one, with some more of them."
+
+
+@pytest.mark.parametrize(("page", "want"), [
+    (f"<body><nav>Home</nav><h1 class='article-title'>What the title says</h1><div>{BODY}</div><footer>c</footer></body>", f"What the title says {BODY_TEXT}"),
+    (f"<div class='page has-sidebar'><article>{BODY}</article><div class='sidebar'>Side words</div></div>", BODY_TEXT),
+    (f"<div class='post no-comments'>{BODY}</div><div class='comments'>A reader says a word</div>", BODY_TEXT),
+    (f"<div class='sidebar layout'><article>{BODY}</article></div>", BODY_TEXT),
+    (f"<div class='teaserbox'>Ten more stories that you may like to read today</div><div>{BODY}</div>", BODY_TEXT),
+])
+def test_main_text_without_plain_article_marks(spark, page, want):
+    """Names of tags and classes are learned from other pages, and no name hides an element that holds the article."""
+    marked = f"<body><div class='teaserbox'>One two three four five six</div><article><h1>Title</h1><div>{BODY}</div>{BODY}</article></body>"
+    known = spark.createDataFrame([(i, "u", marked) for i in range(20)], "page_id long, url string, html string")
+    assert article.main_text(page, article.learn_weights(known)) == want
+
+
 def test_wanted_texts_score_lower(spark):
     texts = [" ".join(random.Random(i).choices(words(1 + i % 2, 30), k=60)) for i in range(60)] + [None, "", "?"]
     docs = documents(spark, texts)
