@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from armature.llm.store import stored
 
 WORD = r"[^\s]+"
+BLANKS = " \t\r\f\v"
 
 
 def _windows(words: str, least: int):
@@ -67,7 +68,7 @@ def repeated_lines(documents: DataFrame, least: int = 5) -> DataFrame:
     no part of a run. The first occurrence of a run is never touched.
     """
     split = F.split("text", "\n")
-    counted = F.transform(split, lambda x, i: F.struct(i.alias("number"), F.xxhash64(F.trim(x)).alias("line"),
+    counted = F.transform(split, lambda x, i: F.struct(i.alias("number"), F.xxhash64(F.btrim(x, F.lit(BLANKS))).alias("line"),
                                                        F.regexp_count(x, F.lit(WORD)).alias("words")))
     sequences = (documents.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("row"),
                                                             F.filter(counted, lambda x: x["words"] > 0).alias("lines"))

@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,7 +94,7 @@ def test_mix_meets_targets_to_the_word(spark):
 def test_repeated_lines_go_and_first_ones_stay(spark):
     line = [" ".join(words(100 + i, 6)) for i in range(8)]
     docs = documents(spark, [f"{line[0]}\nYes.\n{line[1]}", f"{line[2]}\nYes.\n{line[3]}", f"{line[4]}\n{line[0]}\nYes.\n{line[1]}\n{line[5]}",
-                             f"Yes.\n{line[6]}", f"{line[7]}\n\n{line[7]}"])
+                             f"Yes.\n{line[6]}", f"{line[7]}\n\n\t {line[7]}\r"])
     got = {r["doc_id"]: (r["text"], r["deleted_lines"]) for r in line_runs.without_repeats(docs).collect()}
     assert got[2] == (f"{line[4]}\n{line[5]}", 3)  # the short line goes as part of a longer run
     assert got[3] == (f"Yes.\n{line[6]}", 0) and got[1][1] == 0 and got[0][1] == 0
@@ -155,6 +157,42 @@ def test_benchmark_passages_are_found_in_any_order(spark):
     assert decontamination.contaminated(odd_rows(spark), benchmark.limit(0)).count() == 0
 
 
+def plain_tiles(document, item, length):
+    """Greedy tiling by comparing every pair of positions."""
+    marked, found = (set(), set()), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(document)):
+            for j in range(len(item)):
+                n = 0
+                while (i + n < len(document) and j + n < len(item) and document[i + n] == item[j + n]
+                       and i + n not in marked[0] and j + n not in marked[1]):
+                    n += 1
+                if n > best[2]:
+                    best = (i, j, n)
+        if best[2] < length:
+            return found
+        found.append(best)
+        marked[0].update(range(best[0], best[0] + best[2]))
+        marked[1].update(range(best[1], best[1] + best[2]))
+
+
+def test_tiles_equal_brute_force():
+    rng = np.random.default_rng(9)
+    for _ in range(60):
+        document, item = (rng.integers(0, 3, rng.integers(1, 40)).astype(np.uint64) for _ in range(2))
+        assert decontamination.tiles(document, item, 3) == plain_tiles(document.tolist(), item.tolist(), 3)
+
+
+def test_repetitive_text_needs_little_memory():
+    index = decontamination.Index(pd.DataFrame({"item_id": [1, 2], "text": ["again " * 200, "short item"]}), 4)
+    tracemalloc.start()
+    found = list(index.matches("again " * 200_000 + "a short item", 0.5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted((i, covered) for i, covered, _ in found) == [(1, 1.0), (2, 1.0)] and peak < 100e6
+
+
 def test_nearest_vectors_and_unusable_ones(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((3000, 16))
