@@ -141,16 +141,19 @@ def _across_groups(shared: DataFrame, roots: DataFrame, content: DataFrame, leas
     ordered = (symbols.join(common, "symbol", "left").groupBy("text_key", "group")
                .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), "symbol"))).alias("all")))
     size = F.size("all")
-    first = ordered.select("text_key", "group", size.alias("size"),
-                           F.posexplode(F.slice("all", F.lit(1), size - F.ceil(least * size - 1e-9).cast("int") + 1)).alias("at", "entry"))
-    rare = stored(first.where("entry.texts > 1").select("text_key", "group", "size", "at", "entry.symbol"), "rare-symbols")
-    other = rare.select("symbol", *(F.col(c).alias(f"other_{c}") for c in ("text_key", "group", "size", "at")))
+    begin = F.slice("all", F.lit(1), size - F.ceil(least * size - 1e-9).cast("int") + 1)
+    met = F.transform(F.filter(begin, lambda e: e["texts"] > 1), lambda e: e["symbol"])
+    first = ordered.select("text_key", "group", size.alias("size"), met.alias("rare"), F.posexplode(begin).alias("at", "entry"))
+    rare = stored(first.where("entry.texts > 1").select("text_key", "group", "size", "rare", "at", "entry.symbol"), "rare-symbols")
+    other = rare.select("symbol", *(F.col(c).alias(f"other_{c}") for c in ("text_key", "group", "size", "rare", "at")))
     needed = least / (1 + least) * (F.col("size") + F.col("other_size")) - 1e-9
     return (rare.join(other, "symbol")
             .where("group <> other_group and (size, text_key) < (other_size, other_text_key)")
             .where((F.col("size") >= least * F.col("other_size") - 1e-9)
-                   & (F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at")) >= needed))
-            .select(F.greatest("text_key", "other_text_key").alias("text_key"), F.least("text_key", "other_text_key").alias("first")).distinct())
+                   & (F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at")) >= needed)
+                   # Each pair meets once, at the first symbol that both have.
+                   & (F.get(F.array_intersect("rare", "other_rare"), F.lit(0)) == F.col("symbol")))
+            .select(F.greatest("text_key", "other_text_key").alias("text_key"), F.least("text_key", "other_text_key").alias("first")))
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, least: float = 0.8, count: int = 12,
