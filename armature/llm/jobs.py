@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,8 +86,8 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal data replaced; the key comes from the session's settings."""
-    key = spark.conf.get("spark.armature.surrogateKey", "armature")
+    """Every document with personal data replaced; the secret key comes from the environment variable ARMATURE_SURROGATE_KEY."""
+    key = os.environ.get("ARMATURE_SURROGATE_KEY", "")
     return surrogates.pseudonymised(table(spark, folder, "documents"), key).select("doc_id", "replaced", "text")
 
 

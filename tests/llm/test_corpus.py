@@ -292,6 +292,39 @@ def test_surrogates_keep_form_and_identity(spark):
     assert surrogates.pseudonymised(documents(spark, texts).limit(0), "k").count() == 0
 
 
+def test_a_person_keeps_one_family_name(spark):
+    # The people and numbers are made up for the test; the card and the account have valid check digits.
+    texts = ["Mr Smith came. Mr. Smith said that Mr John Smith left, and so did John Smith and SMITH. Smith's dog stayed, the smith too.",
+             "Ms O'Brien met Mary Smith", "Call 030 1234567, pay from DE89 3704 0044 0532 0130 00 or 4539-1488-0343-6467.",
+             "Anna Ivanova, Елена Иванова and Κυρία Παππά", "Mr President, Miss Smith-Jones and Miss Smith"]
+    docs = documents(spark, texts).withColumnRenamed("row", "_row")
+    found = surrogates.pseudonymised(docs, "k")
+    assert found.columns == [*docs.columns, "replaced"] and {r["_row"] for r in found.collect()} == {"own"}
+    got = {r["doc_id"]: r["text"] for r in found.collect()}
+    family, given = got[0].split()[1], got[0].split()[8]
+    assert got[0] == (f"Mr {family} came. Mr. {family} said that Mr {given} {family} left, and so did {given} {family} and {family.upper()}. "
+                      f"{family}'s dog stayed, the smith too.") and "Smith" not in got[0] and "John" not in got[0]
+    assert got[1].endswith(f" {family}") and "O'Brien" not in got[1] and "Mary" not in got[1]
+    assert not {"Anna", "Ivanova", "Елена", "Иванова", "Παππά"} & set(got[3].split()) and got[3].split()[3].endswith("ва")
+    assert got[4].startswith("Mr President, Miss ") and got[4].endswith(f"and Miss {family}") and "Jones" not in got[4]
+    phone, account, card = got[2][5:16], got[2].split("from ")[1][:27], got[2][-20:-1]
+    assert phone[0] == "0" and phone != "030 1234567" and account != texts[2].split("from ")[1][:27] and card[0] == "4" and card != texts[2][-20:-1]
+    plain = account.replace(" ", "")
+    assert plain[:2] == "DE" and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    digits = [int(c) for c in card if c.isdigit()][::-1]
+    assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    with pytest.raises(ValueError):
+        surrogates.pseudonymised(docs, "")
+
+
+def test_ten_thousand_names_stay_distinct(spark):
+    """Family names, made up of letters for the test, in three ways of writing each."""
+    names = ["".join(chr(97 + n // 26**k % 26) for k in range(4)).capitalize() for n in range(0, 450_000, 45)]
+    texts = [f"{title} {name}" for name in names for title in ("Mr", "Mr.", "Mr John")]
+    got = [r["text"].split()[-1] for r in surrogates.pseudonymised(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    assert got[::3] == got[1::3] == got[2::3] and len(set(got)) == len(names) == 10_000
+
+
 def test_licence_notices(spark):
     texts = ["Some text.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.",
              "He renewed his driver's license after the accident.", None, "", "No cue"]
