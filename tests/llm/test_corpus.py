@@ -3,6 +3,8 @@
 import os
 import random
 import tracemalloc
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -266,14 +268,45 @@ def test_losses_count_rare_words_in_a_large_corpus(spark):
     docs = documents(spark, texts)
     models = domain_score.fit(docs, docs.where("doc_id = 0"))
     got = {r["doc_id"]: r["loss"] for r in domain_score.scored(docs, models).collect()}
-    assert (models.size, models.unknown) == (4, (2, 0))
+    assert models.size == 4 and models.totals[1] == 3 and models.unknown[1] == 0
+    alone = 2 / (3 + 5)  # three words, each pair as frequent as its words
+    assert got[1]["target"] == pytest.approx(-(np.log(alone) + 2 * np.log((1 + 50 * alone) / (1 + 50))) / 3)
 
-    def loss(first, later, before, total):  # three words, each pair as frequent as its words
-        alone = (first + 1) / (total + 5)
-        return -(np.log(alone) + 2 * np.log((later + 50 * alone) / (before + 50))) / 3
 
-    assert got[0]["target"] == pytest.approx(loss(1, 1, 1, 3))
-    assert got[1]["background"] == pytest.approx(loss(2, 2, 2, 4_300_008))
+def test_losses_equal_models_of_the_other_texts(spark):
+    """Each document against plain counts of the texts that each model learned from, itself left out."""
+    pool = words(5, 40)
+    texts = [" ".join(random.Random(i).choices(pool, k=5 + i % 40) + [f"rare{i // 2}"] * (i % 3)) for i in range(80)]
+    docs = documents(spark, texts).withColumnRenamed("row", "loss")
+    models = domain_score.fit(docs, docs.where("doc_id % 3 = 0"))
+    got = {r["doc_id"]: r["loss"] for r in domain_score.scored(docs, models).collect()}
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row")).orderBy("doc_id").toPandas()["row"].to_numpy()
+    drawn = np.flatnonzero(domain_score._drawn(rows, models.share)).tolist()
+    assert 10 < len(drawn) < 50
+    split = [t.lower().split() for t in texts]
+    often = {g for g, n in Counter(g for t in split for g in [*t, *pairwise(t)]).items() if n > 1}
+    size = sum(isinstance(g, str) for g in often)
+    for i, text in enumerate(split):
+        for name, learned in (("target", range(0, 80, 3)), ("background", drawn)):
+            others = [split[j] for j in learned if j != i]
+            counts = Counter(g for t in others for g in [*t, *pairwise(t)] if g in often)
+            total = sum(map(len, others))
+            rare = total - sum(n for g, n in counts.items() if isinstance(g, str))
+            loss = 0
+            for before, word in zip([None, *text], text, strict=False):
+                p = ((counts[word] if word in often else rare) + 1) / (total + size + 1)
+                loss -= np.log(p if before is None else (counts[before, word] + 50 * p) / (counts[before] + 50))
+            assert got[i][name] == pytest.approx(loss / len(text))
+
+
+def test_labels_alone_do_not_change_scores(spark):
+    """Texts from one distribution score alike, whether the target model has seen them or not."""
+    pool = words(8, 300)
+    docs = documents(spark, [" ".join(random.Random(i).choices(pool, k=80)) for i in range(400)])
+    found = domain_score.scored(docs, domain_score.fit(docs, docs.where("doc_id % 4 = 0"))).select("doc_id", "loss.difference").toPandas()
+    labelled = found["doc_id"] % 4 == 0
+    good, others = found[labelled]["difference"], found[~labelled]["difference"]
+    assert abs(good.mean() - others.mean()) < 0.3 * others.std() and abs(others.mean()) < 0.1
 
 
 def test_surrogates_keep_form_and_identity(spark):
