@@ -54,7 +54,7 @@ NAME = r"\p{Lu}(?:\p{L}++|['’]\p{Lu}\p{L}++)(?:[-'’]\p{Lu}\p{L}++)*+"
 INITIALS = r"(?:\p{Lu}\. ?)*"
 TITLE = rf"(?:{MALE}|{FEMALE})\.? (?:Dr\.? )?"
 # Offices after a form of address are no names.
-PERSON = (rf"{START}(?:{TITLE}{INITIALS}(?!(?:President|Chairman|Speaker|Minister){END}){NAME}(?: {INITIALS}{NAME})?"
+PERSON = (rf"{START}(?=\p{{Lu}})(?:{TITLE}{INITIALS}(?!(?:President|Chairman|Speaker|Minister){END}){NAME}(?: {INITIALS}{NAME})?"
           rf"|(?:{KNOWN_MALE}|{KNOWN_FEMALE}) {INITIALS}{NAME})")
 
 
