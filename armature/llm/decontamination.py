@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armature.llm.columns import unused_name
 from armature.llm.words import shingles, word_hashes
 
 MATCHES = "array<struct<item_id: long, coverage: double, tiles: array<struct<document_word: int, item_word: int, words: int>>>>"
@@ -157,6 +158,7 @@ def decontaminated(documents: DataFrame, benchmark: DataFrame, **options) -> Dat
 
     Documents without an id are judged by their text alone, like any other.
     """
-    marked = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = contaminated(marked.select(F.col("_row").alias("doc_id"), "text"), benchmark, **options)
-    return (marked.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row"))
+    row = unused_name(documents, "row")
+    marked = documents.withColumn(row, F.xxhash64("doc_id", "text"))
+    found = contaminated(marked.select(F.col(row).alias("doc_id"), "text"), benchmark, **options)
+    return (marked.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").drop(row))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armature.llm.columns import unused_name
 from armature.llm.store import stored
 
 WORD = r"[^\s]+"
@@ -102,13 +103,15 @@ def without_repeats(documents: DataFrame, least: int = 5, column: str = "deleted
     stays missing. Rows that repeat an id and a text are one document and are
     cleaned alike.
     """
-    marked = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = repeated_lines(documents, least).select(F.col("row").alias("_row"), F.col("repeated").alias("_repeated"))
+    row = unused_name(documents, "row")
+    repeated, flagged = f"{row}_repeated", f"{row}_flags"
+    marked = documents.withColumn(row, F.xxhash64("doc_id", "text"))
+    found = repeated_lines(documents, least).select(F.col("row").alias(row), F.col("repeated").alias(repeated))
     # One flag per line up to the last repeated one, so that each line is looked up in constant time.
-    flags = F.flatten(F.transform("_repeated", lambda n, i: F.concat(
-        F.array_repeat(F.lit(False), (n - F.coalesce(F.get("_repeated", i - 1), F.lit(-1)) - 1).cast("int")), F.array(F.lit(True)))))
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.coalesce(F.get("_flags", i), F.lit(False)))
-    return (marked.join(found, "_row", "left").withColumn("_flags", flags)
-            .withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-            .withColumn(column, F.coalesce(F.size("_repeated"), F.lit(0)))
+    flags = F.flatten(F.transform(repeated, lambda n, i: F.concat(
+        F.array_repeat(F.lit(False), (n - F.coalesce(F.get(repeated, i - 1), F.lit(-1)) - 1).cast("int")), F.array(F.lit(True)))))
+    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.coalesce(F.get(flagged, i), F.lit(False)))
+    return (marked.join(found, row, "left").withColumn(flagged, flags)
+            .withColumn("text", F.when(F.col(repeated).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+            .withColumn(column, F.coalesce(F.size(repeated), F.lit(0)))
             .select(*[c for c in documents.columns if c != column], column))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armature.llm.columns import unused_name
 from armature.llm.graph import components
 from armature.llm.store import stored
 from armature.llm.words import mixed, shingles, word_hashes
@@ -239,5 +240,6 @@ def one_per_group(documents: DataFrame, **options) -> DataFrame:
     Documents without words all stay, and of repeated rows one stays.
     """
     first = near_duplicates(documents, **options).where("row = group_row").select("row").distinct()
-    return (documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-            .join(first.withColumnRenamed("row", "_row"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row"))
+    row = unused_name(documents, "row")
+    return (documents.withColumn(row, F.xxhash64("doc_id", "text"))
+            .join(first.withColumnRenamed("row", row), row, "left_semi").dropDuplicates([row]).drop(row))

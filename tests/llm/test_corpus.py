@@ -106,6 +106,15 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert line_runs.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_columns_named_like_helpers_stay(spark):
+    text = " ".join(words(1, 12))
+    docs = documents(spark, [text, " ".join(words(2, 12)), text]).withColumnRenamed("row", "_row").withColumnRenamed("lang", "_repeated")
+    benchmark = spark.createDataFrame([(1, text)], "item_id long, text string")
+    for found, rows in ((line_runs.without_repeats(docs).drop("deleted_lines"), 3), (near_duplicates.one_per_group(docs), 2),
+                        (decontamination.decontaminated(docs, benchmark), 1)):
+        assert found.columns == docs.columns and [r["_row"] for r in found.collect()] == ["own"] * rows
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(1), []
     for group in range(12):
