@@ -24,3 +24,12 @@ def test_first_exposures_are_corrected_across_micro_batches(spark, tmp_path):
     got = {(r["userid"], r["arm"], r["first_exposed_ts"].timestamp(), r["exposure_id"], r["n_exposures"], r["n_arms"])
            for r in jobs.read_result(spark, out, jobs.FIRST_SCHEMA).collect()}
     assert got == {(1, "t", at(2).timestamp(), 3, 3, 2), (2, "t", at(3).timestamp(), 2, 1, 1)}
+
+
+def test_monitor_counts_each_user_once(spark, tmp_path):
+    parts = [[exposed(u, u, "c", 1) for u in range(6)], [exposed(u, u, "c", 1) for u in range(3)] + [exposed(9, 9, "t", 1), exposed(10, 0, "t", 0.5)]]
+    catalogue = frame(spark, "experiments", EXPERIMENTS), frame(spark, "experiment_arms", ARMS)
+    out = _run(spark, tmp_path, "exposures", parts, lambda s, c, o: jobs.first_exposures_stream(
+        spark, s, *catalogue, c, f"{o}/first", monitor_output=f"{o}/monitor"))
+    (row,) = jobs.read_result(spark, f"{out}/monitor", jobs.MONITOR_SCHEMA).collect()
+    assert (row["n_total"], round(row["chi2"], 9), row["status"]) == (7, round(2 * 1.5**2 / 3.5, 9), "ok")
