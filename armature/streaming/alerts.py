@@ -1,78 +1,38 @@
 """Alerts for players who have fallen silent, from the telemetry stream.
 
-Each player has a state of their own: when they were last heard of, and a timer
-that runs out a week later. The state lives in RocksDB and the checkpoint
-folder, so a stopped query resumes without losing or repeating an alert.
+The time each player was last heard of lies in a table of the checkpoint folder
+(``streaming.tables``), and so does the time up to which the stream has arrived. A
+stopped query therefore resumes without losing or repeating an alert.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from armature.sources.schemas import GAME_EVENTS
+from armature.streaming import tables as VT
+from armature.streaming.jobs import file_stream, first_copies, run_merges
 
 ALERTS = "userid long, silent_since timestamp, alert_ts timestamp"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Rows of one moment can lie in two micro-batches. The watermark waits this long for them, and timers start that much earlier.
-MARGIN_MS = 1_000
+# Times are in microseconds. The clock is a table of one row.
+HEARD = T.StructType([T.StructField("userid", T.LongType(), False), T.StructField("at", T.LongType())])
+CLOCK = T.StructType([T.StructField("id", T.IntegerType(), False), T.StructField("at", T.LongType())])
 
 
-class Silence(StatefulProcessor):
-    """Emits one alert for each silence of ``micros`` microseconds or more.
+def silences(heard: DataFrame, micros: int) -> DataFrame:
+    """Times ``at`` after which a user was not heard of for ``micros``, from rows of (userid, at).
 
-    ``heard`` holds the time of the latest event and whether its alert is out;
-    ``events`` the ids seen, since a redelivered copy is no sign of life.
+    Within a stretch of that length nobody is silent for so long, so only the
+    first and last time of each stretch are compared, however many events a user sends.
     """
-
-    def __init__(self, micros: int):
-        self.micros = micros
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.heard = handle.getValueState("heard", "at long, alerted boolean")
-        self.events = handle.getMapState("events", "event_id long", "seen boolean")
-
-    def timer(self, at: int) -> int:
-        return (at + self.micros) // 1000 - MARGIN_MS
-
-    def alerts(self, key, times: list[int]) -> pd.DataFrame:
-        since = pd.to_datetime(pd.Series(times, dtype="int64"), unit="us", utc=True)
-        return pd.DataFrame({"userid": [key[0]] * len(times), "silent_since": since, "alert_ts": since + pd.Timedelta(microseconds=self.micros)})
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows)).sort_values("at").drop_duplicates("event_id")
-        last, alerted = self.heard.get() if self.heard.exists() else (None, True)
-        before, silent = last, []
-        for event, at in zip(batch["event_id"].tolist(), batch["at"].tolist(), strict=True):
-            if self.events.containsKey((event,)):
-                continue
-            self.events.updateValue((event,), (True,))
-            if last is not None and at >= last + self.micros and not alerted:
-                silent.append(last)
-            if last is None or at > last:
-                last, alerted = at, False
-        if last != before:
-            if before is not None:
-                self.handle.deleteTimer(self.timer(before))
-            self.heard.update((last, False))
-            self.handle.registerTimer(self.timer(last))
-        yield self.alerts(key, silent)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        last, alerted = self.heard.get()
-        if not alerted and self.timer(last) <= expiredTimerInfo.getExpiryTimeInMs():
-            self.heard.update((last, True))
-            yield self.alerts(key, [last])
-        else:
-            yield self.alerts(key, [])
-
-    def close(self) -> None:
-        pass
+    stretches = heard.groupBy("userid", F.floor(F.col("at") / micros).alias("stretch")).agg(
+        F.min("at").alias("first"), F.max("at").alias("at"))
+    later = F.lead("first").over(Window.partitionBy("userid").orderBy("stretch"))
+    return stretches.withColumn("later", later).where(F.col("later").isNull() | (F.col("later") >= F.col("at") + micros)).select("userid", "at")
 
 
 def stalled_player_alerts(spark: SparkSession, source: str, checkpoint: str, output: str, days: int = 7,
@@ -80,23 +40,29 @@ def stalled_player_alerts(spark: SparkSession, source: str, checkpoint: str, out
     """Write an alert to ``output`` whenever a player has sent nothing for ``days`` days.
 
     ``source`` receives files of telemetry in order of arrival, and arrival is
-    the clock: device times can be wrong. An alert is written once the
-    stream has passed its time, to the millisecond.
+    the clock: device times can be wrong. An alert is written by the
+    micro-batch in which the stream reaches its time, to the microsecond, in a folder
+    of that micro-batch (column ``batch``).
     """
-    reader = spark.readStream.schema(GAME_EVENTS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    events = reader.parquet(source).selectExpr("userid", "event_id", "unix_micros(received_ts) as at", "received_ts")
-    alerts = (
-        events.withWatermark("received_ts", f"{MARGIN_MS} milliseconds").groupBy("userid")
-        .transformWithStateInPandas(Silence(days * 86_400_000_000), ALERTS, "Append", "EventTime")
-    )
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
-        query = (alerts.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-                 .outputMode("append").trigger(availableNow=True).start())
-        query.awaitTermination()
-    finally:
-        spark.conf.set(PROVIDER, before)
-    return query
+    micros = days * 86_400_000_000
+    events = file_stream(spark, source, GAME_EVENTS, files_per_batch).where("received_ts is not null").select(
+        "event_id", "userid", "received_ts", F.unix_micros("received_ts").alias("at"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        clock, heard = os.path.join(checkpoint, "clock"), os.path.join(checkpoint, "heard")
+        before = VT.read_version(spark, clock, CLOCK, before=batch_id)
+        arrived = before.select("at").unionByName(batch.select("at")).agg(F.lit(0).alias("id"), F.max("at").alias("at"))
+        now = VT.upsert(spark, clock, arrived, batch_id, CLOCK).first()["at"]
+        then = before.first()
+        fresh = VT.unseen(spark, os.path.join(checkpoint, "events"), first_copies(batch, "event_id", ["userid", "at"]), "event_id", batch_id)
+        known = VT.read_version(spark, heard, HEARD, before=batch_id)
+        due = F.col("at") + micros
+        silent = silences(known.unionByName(fresh.select("userid", "at")), micros).where(due <= now)
+        if then is not None:
+            silent = silent.where(due > then["at"])
+        silent.select("userid", F.timestamp_micros("at").alias("silent_since"), F.timestamp_micros(due).alias("alert_ts")).write.mode(
+            "overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
+        last = VT.merge(known, fresh.select("userid", "at"), ["userid"], F.max("at").alias("at"))
+        VT.upsert(spark, heard, last, batch_id, HEARD)
+
+    return run_merges(events, merge, checkpoint)

@@ -2,8 +2,8 @@
 
 import os
 
-from armature.streaming import jobs
-from rows import ARMS, EXPERIMENTS, at, exposed, frame
+from armature.streaming import alerts, jobs
+from rows import ARMS, EXPERIMENTS, at, event, exposed, frame
 
 
 def _run(spark, tmp_path, name, parts, start):
@@ -33,3 +33,10 @@ def test_monitor_counts_each_user_once(spark, tmp_path):
         spark, s, *catalogue, c, f"{o}/first", monitor_output=f"{o}/monitor"))
     (row,) = jobs.read_result(spark, f"{out}/monitor", jobs.MONITOR_SCHEMA).collect()
     assert (row["n_total"], round(row["chi2"], 9), row["status"]) == (7, round(2 * 1.5**2 / 3.5, 9), "ok")
+
+
+def test_alerts_keep_their_state_in_tables(spark, tmp_path):
+    parts = [[event(1, 1, "a", 0), event(2, 2, "a", 1)], [event(3, 1, "a", 6), event(2, 2, "a", 1, late=7)], [event(4, 3, "a", 13)]]
+    out = _run(spark, tmp_path, "game_events", parts, lambda s, c, o: alerts.stalled_player_alerts(spark, s, c, o))
+    got = {(r["userid"], r["silent_since"].timestamp(), r["batch"]) for r in spark.read.parquet(out).collect()}
+    assert got == {(2, at(1).timestamp(), 1), (1, at(6).timestamp(), 2)}
