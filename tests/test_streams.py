@@ -40,3 +40,11 @@ def test_alerts_keep_their_state_in_tables(spark, tmp_path):
     out = _run(spark, tmp_path, "game_events", parts, lambda s, c, o: alerts.stalled_player_alerts(spark, s, c, o))
     got = {(r["userid"], r["silent_since"].timestamp(), r["batch"]) for r in spark.read.parquet(out).collect()}
     assert got == {(2, at(1).timestamp(), 1), (1, at(6).timestamp(), 2)}
+
+
+def test_daily_activity_counts_users_and_copies_once(spark, tmp_path):
+    parts = [[event(1, 1, "buy", 0, revenue_usd=2.0), event(2, 2, "buy ", 0)],
+             [event(1, 1, "buy", 0, late=9, revenue_usd=2.0), event(3, 1, "Buy", 0, late=9, revenue_usd=0.5), event(4, 3, "buy", 0), event(5, 3, "ad", 1)]]
+    out = _run(spark, tmp_path, "game_events", parts, lambda s, c, o: jobs.daily_activity_stream(spark, s, c, o))
+    got = {tuple(r)[1:] for r in jobs.read_result(spark, f"{out}/summary", jobs.ACTIVITY_SCHEMA).collect()}
+    assert got == {("buy", 4, 3, 2.5), ("ad", 1, 1, None)}
