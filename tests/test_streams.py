@@ -2,7 +2,7 @@
 
 import os
 
-from armature.streaming import alerts, jobs
+from armature.streaming import alerts, jobs, tables
 from rows import ARMS, EXPERIMENTS, at, event, exposed, frame
 
 
@@ -48,3 +48,20 @@ def test_daily_activity_counts_users_and_copies_once(spark, tmp_path):
     out = _run(spark, tmp_path, "game_events", parts, lambda s, c, o: jobs.daily_activity_stream(spark, s, c, o))
     got = {tuple(r)[1:] for r in jobs.read_result(spark, f"{out}/summary", jobs.ACTIVITY_SCHEMA).collect()}
     assert got == {("buy", 4, 3, 2.5), ("ad", 1, 1, None)}
+
+
+def test_event_units_merge_days_of_several_micro_batches(spark, tmp_path):
+    parts = [[event(1, 1, "round_end", 1), event(2, 1, "ad", 7)], [event(1, 1, "round_end", 1, late=9), event(3, 1, "Round_end", 0), event(4, 2, "ad", 0)]]
+    out = _run(spark, tmp_path, "game_events", parts, lambda s, c, o: jobs.event_units_stream(spark, s, c, o))
+    got = {(r[0], r[1].day, *tuple(r)[2:]) for r in jobs.read_result(spark, out, jobs.UNITS_SCHEMA).collect()}
+    assert got == {(1, 1, 2, 1, 1), (2, 1, 0, 0, 0)}
+
+
+def test_ids_of_all_micro_batches_stay_known(spark, tmp_path):
+    def fresh(number, ids):
+        rows = spark.createDataFrame([(i, "x") for i in ids], "id long, kind string")
+        return sorted(r["id"] for r in tables.unseen(spark, str(tmp_path), rows, "id", number).collect())
+
+    assert fresh(0, [1, 2]) == [1, 2]
+    assert fresh(tables.WHOLE, [2, 3]) == fresh(tables.WHOLE, [2, 3]) == [3]
+    assert fresh(tables.WHOLE + 1, [1, 3, 4]) == [4]
