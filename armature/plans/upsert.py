@@ -8,10 +8,12 @@ re-applying a batch changes nothing and the final table equals a one-shot
 ingest of the whole export. A contaminated key stays in the state (with two
 labels) and therefore stays out of the published units.
 
-Each applied batch writes a complete state snapshot and then a progress
-marker; a restart resumes from the last marked snapshot. Snapshots are
-written, not cached, so a lost executor never forces a recomputation of
-earlier batches.
+Each applied batch writes the state of the keys it touched and then a progress
+marker; a restart resumes after the last marker. Every ``WHOLE``-th batch, and the
+last one of a run, also writes a complete snapshot. As the reduction may be applied
+again at will, the state is always the reduction of the newest snapshot and the
+changes since. All of it is written, not cached, so a lost executor never forces a
+recomputation of earlier batches.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from armature.functions import encode_flag, utc_date
 from armature.operators import units as U
 from armature.plans import common
 from armature.plans.workspace import run_dir
+from armature.sources.files import path_exists
 
+WHOLE = 20
 RAW_COLUMNS = ["experiment_id", "userid", "version", "sum_gamerounds", "retention_1", "retention_7", "loaded_at"]
 
 
@@ -122,7 +126,7 @@ def apply_batches(
     is merged when its rows differ from those it had when last merged, so days
     may arrive late and in any order, and rows added to a merged day are not
     lost; merging known rows again changes nothing. Snapshots are numbered in
-    the order of the merges. Returns the path of the latest one. ``stop_after``
+    the order of the merges. Returns the path of the latest one, which is complete. ``stop_after``
     applies at most that many batches (a later call resumes); ``at_once`` merges
     them in one step, with the same result and one snapshot.
     """
@@ -130,13 +134,25 @@ def apply_batches(
     step, applied = _applied(spark, out_dir)
     open_days = [d for d in sorted(contents) if (days is None or d in days) and applied.get(d) != contents[d]]
     open_days = open_days[:stop_after]
+    if open_days:
+        # Written once by day, so that no batch reads the days of the others.
+        arrived = run_dir(spark, "export-days")
+        wanted = accepted.where(F.col("batch_day").cast("string").isin(open_days))
+        wanted.hint("rebalance", "batch_day").write.partitionBy("batch_day").parquet(arrived)
+        by_day = spark.read.parquet(arrived)
     for group in [open_days] if at_once and open_days else [[day] for day in open_days]:
-        state = spark.read.parquet(_snapshot(out_dir, step)) if step else None
-        batch = accepted.where(F.col("batch_day").cast("string").isin(group))
+        batch = U.encoded_rows(by_day.where(F.col("batch_day").cast("string").isin(group)))
+        state = _state(spark, out_dir, step)
+        if state is not None:
+            state = state.join(batch.select(*U.KEY).distinct(), list(U.KEY), "left_semi")
         step += 1
-        merge_batch(state, U.encoded_rows(batch)).write.mode("overwrite").parquet(_snapshot(out_dir, step))
+        merge_batch(state, batch).write.mode("overwrite").parquet(_changes(out_dir, step))
         for day in group:
             _mark_applied(spark, out_dir, step, day, contents[day])
+        if step % WHOLE == 0:
+            _write_snapshot(spark, out_dir, step)
+    if step and not path_exists(spark, os.path.join(_snapshot(out_dir, step), "_SUCCESS")):
+        _write_snapshot(spark, out_dir, step)
     return _snapshot(out_dir, step) if step else None
 
 
@@ -144,6 +160,26 @@ def _snapshot(out_dir: str, step: int) -> str:
     return os.path.join(out_dir, "state", f"{step:08d}")
 
 
+def _changes(out_dir: str, step: int) -> str:
+    return os.path.join(out_dir, "changes", f"{step:08d}")
+
+
+def _state(spark: SparkSession, out_dir: str, step: int) -> DataFrame | None:
+    """State rows after ``step``: the newest complete snapshot and the changes since, which may repeat a key."""
+    paths = []
+    while step and not path_exists(spark, os.path.join(_snapshot(out_dir, step), "_SUCCESS")):
+        paths.append(_changes(out_dir, step))
+        step -= 1
+    if step:
+        paths.append(_snapshot(out_dir, step))
+    return spark.read.parquet(*paths) if paths else None
+
+
+def _write_snapshot(spark: SparkSession, out_dir: str, step: int) -> None:
+    whole = U.reduce_unit_rows(U.state_as_rows(_state(spark, out_dir, step)))
+    whole.write.mode("overwrite").parquet(_snapshot(out_dir, step))
+
+
 def unit_table_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge each day's export batch into the unit table, in date order.
 

@@ -9,6 +9,7 @@ from armature.functions import utc_date
 from armature.operators import units as U
 from armature.plans import common
 from armature.plans.upsert import apply_batches
+from rows import frame, result
 
 
 def test_resume_and_replay_equal_one_shot(spark, data_root):
@@ -31,3 +32,13 @@ def test_resume_and_replay_equal_one_shot(spark, data_root):
 
     again = merge_batch(spark.read.parquet(snap), U.encoded_rows(accepted.where(F.col("batch_day") == F.lit(days[3]).cast("date"))))
     assert sorted(map(tuple, U.units_from_state(again).collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_a_batch_writes_only_the_keys_it_touches(spark, tmp_path):
+    rows = [result(1, "c", 5, 0), result(2, "t", 1, 0), result(2, "t", 4, 1), result(1, "t", 1, 2)]
+    accepted = frame(spark, "player_results", rows).withColumn("batch_day", utc_date("loaded_at"))
+    out = str(tmp_path)
+    snapshot = apply_batches(spark, accepted, out)
+    assert [spark.read.parquet(os.path.join(out, "changes", f"{n:08d}")).count() for n in (1, 2, 3)] == [2, 1, 1]
+    assert os.listdir(os.path.join(out, "state")) == [os.path.basename(snapshot)]
+    assert [tuple(r)[1:4] for r in U.units_from_state(spark.read.parquet(snapshot)).collect()] == [(2, "t", 4)]
