@@ -114,3 +114,9 @@ def test_validated_batches_reach_the_unit_table(spark, folder, tmp_path):
     assert sorted(r["reason"] for r in table("flawed").collect()) == ["bad_flag", "repeat"]
     assert sorted(map(tuple, table("units").collect())) == sorted(map(tuple, upsert.unit_table_upsert(spark, root).collect()))
     assert sorted(r["userid"] for r in table("units").collect()) == [1, 2]
+
+
+def test_more_telemetry_is_dealt_into_more_parts(spark):
+    events = frame(spark, "game_events", [event(n, 1, "a", 0) for n in range(50)])
+    few, many = (telemetry.dealt_by_id(events.repartition(n)).rdd.getNumPartitions() for n in (2, 20))
+    assert many == 10 * few
