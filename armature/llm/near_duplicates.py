@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armature.llm.columns import unused_name
@@ -23,6 +23,9 @@ from armature.llm.graph import components
 from armature.llm.store import stored
 from armature.llm.words import mixed, shingles, word_hashes
 
+# Numbers of 64 bits in the bitmap of a text's symbols.
+MARKS = 16
+
 
 def labelled_shingles(text: str | None, size: int) -> np.ndarray:
     """The shingles of a text in order, repeated ones told apart by their number."""
@@ -77,6 +80,26 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return length / (both - length)
 
 
+def marks(symbols: np.ndarray) -> np.ndarray:
+    """A small bitmap in which each symbol sets the bit that its hash names."""
+    at = np.unique(mixed(symbols.astype(np.uint64)) % np.uint64(64 * MARKS))
+    bits = np.zeros(MARKS, np.uint64)
+    np.bitwise_or.at(bits, (at // np.uint64(64)).astype(int), np.uint64(1) << at % np.uint64(64))
+    return bits.view(np.int64)
+
+
+def _most_shared(a: Column, b: Column) -> Column:
+    """No fewer symbols than two texts share, by their sizes and marks.
+
+    Each mark that only one of them has stands for a symbol, or more, that the other lacks.
+    """
+    def held(x: Column, y: Column) -> Column:
+        lacking = F.zip_with(x["marks"], y["marks"], lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b))))
+        return x["size"] - F.aggregate(lacking, F.lit(0), lambda total, n: total + n)
+
+    return F.least(held(a, b), held(b, a))
+
+
 def _with_head(shared: DataFrame, least: float) -> DataFrame:
     """Each text with the one whose sketches are the most widely shared, among those of similar length.
 
@@ -123,7 +146,8 @@ def _across_groups(shared: DataFrame, roots: DataFrame, content: DataFrame, leas
     similar texts, the first symbol that both have lies among the first fifth of the
     longer one and the first ninth of the shorter one, and enough symbols follow it in both. So
     texts are joined on their rare symbols only, and a common passage brings nobody
-    together.
+    together. Of the pairs that meet, small bitmaps of their symbols rule out most that
+    are too different, before any text is fetched.
     """
     group = F.coalesce("root", "text_key").alias("group")
     crowds = shared.where("n > 2").select("key", "text_key").join(roots, F.col("text_key") == F.col("node"), "left").select("key", "text_key", group)
@@ -132,29 +156,38 @@ def _across_groups(shared: DataFrame, roots: DataFrame, content: DataFrame, leas
 
     def symbols_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            own = [np.unique(np.frombuffer(x, np.uint32)).astype(np.int64) for x in batch["symbols"]]
+            own = [np.unique(np.frombuffer(x, np.int32)) for x in batch["symbols"]]
             yield pd.DataFrame({"text_key": batch["text_key"], "group": batch["group"], "symbols": own})
 
     symbols = stored(content.join(texts, "text_key").select("text_key", "group", "symbols")
-                     .mapInPandas(symbols_of, "text_key long, group long, symbols array<long>")
+                     .mapInPandas(symbols_of, "text_key long, group long, symbols array<int>")
                      .select("text_key", "group", F.explode("symbols").alias("symbol")), "crowded-symbols")
     common = stored(symbols.groupBy("symbol").agg(F.count("*").alias("texts")).where("texts > 1"), "symbol-counts")
     ordered = (symbols.join(common, "symbol", "left").groupBy("text_key", "group")
                .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), "symbol"))).alias("all")))
+
+    @F.pandas_udf("array<long>")
+    def marked(symbols: pd.Series) -> pd.Series:
+        return symbols.map(marks)
+
     size = F.size("all")
     begin = F.slice("all", F.lit(1), size - F.ceil(least * size - 1e-9).cast("int") + 1)
     met = F.transform(F.filter(begin, lambda e: e["texts"] > 1), lambda e: e["symbol"])
-    first = ordered.select("text_key", "group", size.alias("size"), met.alias("rare"), F.posexplode(begin).alias("at", "entry"))
-    rare = stored(first.where("entry.texts > 1").select("text_key", "group", "size", "rare", "at", "entry.symbol"), "rare-symbols")
-    other = rare.select("symbol", *(F.col(c).alias(f"other_{c}") for c in ("text_key", "group", "size", "rare", "at")))
-    needed = least / (1 + least) * (F.col("size") + F.col("other_size")) - 1e-9
-    return (rare.join(other, "symbol")
-            .where("group <> other_group and (size, text_key) < (other_size, other_text_key)")
-            .where((F.col("size") >= least * F.col("other_size") - 1e-9)
-                   & (F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at")) >= needed)
+    first = (ordered.withColumn("marks", marked(F.col("all.symbol")))
+             .select("text_key", "group", size.alias("size"), "marks", met.alias("rare"), F.posexplode(begin).alias("at", "entry"))
+             .where("entry.texts > 1"))
+    before = F.slice("rare", F.lit(1), F.array_position("rare", F.col("entry.symbol")).cast("int") - 1)
+    rare = stored(first.select("entry.symbol", F.struct("text_key", "group", "size", "marks", before.alias("before"), "at").alias("text")), "rare-symbols")
+    one, other = F.col("one"), F.col("other")
+    needed = least / (1 + least) * (one["size"] + other["size"]) - 1e-9
+    return (rare.select("symbol", F.col("text").alias("one")).join(rare.select("symbol", F.col("text").alias("other")), "symbol")
+            .where("one.group <> other.group and (one.size, one.text_key) < (other.size, other.text_key)")
+            .where((one["size"] >= least * other["size"] - 1e-9)
+                   & (F.least(one["size"] - one["at"], other["size"] - other["at"]) >= needed)
                    # Each pair meets once, at the first symbol that both have.
-                   & (F.get(F.array_intersect("rare", "other_rare"), F.lit(0)) == F.col("symbol")))
-            .select(F.greatest("text_key", "other_text_key").alias("text_key"), F.least("text_key", "other_text_key").alias("first")))
+                   & ~F.arrays_overlap(one["before"], other["before"])
+                   & (_most_shared(one, other) >= needed))
+            .select(F.greatest("one.text_key", "other.text_key").alias("text_key"), F.least("one.text_key", "other.text_key").alias("first")))
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, least: float = 0.8, count: int = 12,

@@ -390,3 +390,18 @@ def test_licence_notices_over_several_lines(spark):
     found = licenses.licences(documents(spark, texts)).collect()
     assert sorted((r["doc_id"], r["line"], r["family"]) for r in found) == [
         (0, 2, "gpl"), (1, 1, "bsd"), (2, 1, "mit"), (2, 2, "proprietary"), (3, 1, "cc-by-nc")]
+
+
+def test_unlike_texts_of_a_crowd_are_not_compared(spark):
+    """Made-up texts that all share a sketch and two thirds of their symbols; only the first two are near copies."""
+    draw = np.random.default_rng(5)
+    texts = [draw.choice(200, 165, replace=False) for _ in range(30)]
+    texts[1] = np.append(texts[0][:-1], 999)
+    shared = spark.createDataFrame([(7, t, 30) for t in range(30)], "key long, text_key long, n long")
+    content = spark.createDataFrame([(t, bytearray(x.astype(np.uint32).tobytes())) for t, x in enumerate(texts)], "text_key long, symbols binary")
+    roots = spark.createDataFrame([], "node long, root long")
+    pairs = [tuple(r) for r in near_duplicates._across_groups(shared, roots, content, 0.8).collect()]
+    like = {(b, a) for a in range(30) for b in range(a + 1, 30)
+            if len(np.intersect1d(texts[a], texts[b])) >= 0.8 * len(np.union1d(texts[a], texts[b]))}
+    assert (1, 0) in like and like <= set(pairs)
+    assert len(pairs) == len(set(pairs)) < 100  # of 435
