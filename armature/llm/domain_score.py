@@ -34,6 +34,8 @@ WORDS_AT_ONCE = 1_000_000
 CHARACTERS_AT_ONCE = 6_000_000
 # So that small corpora are spread over many tasks too.
 FEWEST_PARTS = 64
+# Enough to tell apart the words and pairs of a corpus of terabytes but for some in a million; each byte less saves an eighth of the traffic.
+KEY_BITS = 56
 COUNTS = ["everywhere", "background", "wanted"]
 
 
@@ -41,18 +43,20 @@ def grams(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all words, even, and of each with the word before it in its text, odd (0 for first words)."""
     words = np.concatenate([np.zeros(0, np.uint64), *texts])
     pairs = np.zeros(len(words), np.uint64)
-    pairs[1:] = mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) | np.uint64(1)
+    pairs[1:] = mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) >> np.uint64(64 - KEY_BITS) | np.uint64(1)
     sizes = np.array([len(t) for t in texts if len(t)], int)
     pairs[np.cumsum(sizes) - sizes] = 0
-    return words & ~np.uint64(1), pairs
+    return words >> np.uint64(64 - KEY_BITS) & ~np.uint64(1), pairs
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Unsigned 64-bit numbers byte by byte, all lowest ones first: small numbers compress well."""
-    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Unsigned 64-bit numbers, compressed byte by byte, all lowest ones first: small numbers take little room."""
+    data = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
@@ -67,7 +71,7 @@ def _unpacked_keys(data: bytes) -> np.ndarray:
 
 def _ranges(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     """The ranges, by the first ``bits`` bits, that sorted keys fall in, and where."""
-    of = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    of = (keys >> np.uint64(KEY_BITS - bits)).astype(np.int64)
     starts = np.flatnonzero(np.diff(of, prepend=-1))
     for start, end in pairwise([*starts, len(keys)]):
         yield int(of[start]), slice(start, end)

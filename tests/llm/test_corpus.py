@@ -405,3 +405,10 @@ def test_unlike_texts_of_a_crowd_are_not_compared(spark):
             if len(np.intersect1d(texts[a], texts[b])) >= 0.8 * len(np.union1d(texts[a], texts[b]))}
     assert (1, 0) in like and like <= set(pairs)
     assert len(pairs) == len(set(pairs)) < 100  # of 435
+
+
+def test_packed_counts_take_little_room():
+    """Made-up counts, mostly 0 or 1, as single words and pairs have them."""
+    counts = np.random.default_rng(5).poisson(0.4, 10_000).astype(np.uint64)
+    assert (domain_score.unpacked(domain_score.packed(counts)) == counts).all()
+    assert len(domain_score.packed(counts)) < 3_000
