@@ -136,6 +136,12 @@ def _counted(batches: Iterator[pd.DataFrame], bits: int, share: float) -> Iterat
         yield summed(texts, models)
 
 
+def _lengths(documents: DataFrame, marks: DataFrame) -> DataFrame:
+    """Characters of all texts and of the wanted ones. Texts are measured before the join, which then moves only their lengths."""
+    lengths = documents.select("doc_id", F.length("text").alias("length")).join(marks, "doc_id", "left")
+    return lengths.agg(F.sum("length"), F.sum(F.when(F.col("wanted"), F.col("length"))))
+
+
 def fit(documents: DataFrame, wanted: DataFrame, least: int = 2, smoothing: float = 50.0) -> Models:
     """Models of the texts of ``documents`` whose ``doc_id`` is in ``wanted``, and of as much text drawn from all.
 
@@ -146,8 +152,9 @@ def fit(documents: DataFrame, wanted: DataFrame, least: int = 2, smoothing: floa
     """
     # Labels grow with the corpus, so they are joined by key at any size.
     ids = wanted.select("doc_id").where("doc_id is not null").distinct()
-    marked = documents.select("doc_id", "text", _row().alias("row")).join(ids.withColumn("wanted", F.lit(True)).hint("merge"), "doc_id", "left")
-    characters, good = [x or 0 for x in marked.agg(F.sum(F.length("text")), F.sum(F.when(F.col("wanted"), F.length("text")))).first()]
+    marks = ids.withColumn("wanted", F.lit(True)).hint("merge")
+    marked = documents.select("doc_id", "text", _row().alias("row")).join(marks, "doc_id", "left")
+    characters, good = [x or 0 for x in _lengths(documents, marks).first()]
     bits, share = (_parts(characters) - 1).bit_length(), good / max(1, characters)
 
     def total(part: pd.DataFrame) -> pd.DataFrame:

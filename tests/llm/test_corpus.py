@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import tracemalloc
 from collections import Counter
 from itertools import pairwise
@@ -407,6 +408,17 @@ def test_unlike_texts_of_a_crowd_are_not_compared(spark):
     assert len(pairs) == len(set(pairs)) < 100  # of 435
 
 
+def test_lengths_are_summed_without_shuffling_texts(spark):
+    rows = [(0, "four"), (1, None), (2, ""), (3, "seven c"), (3, "seven c"), (4, "four"), (None, "four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(0, True), (1, True), (3, True), (9, True)], "doc_id long, wanted boolean").hint("merge")
+    found = domain_score._lengths(docs, marks)
+    assert tuple(found.first()) == (4 + 7 + 7 + 4 + 4, 4 + 7 + 7)
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput[^\n]*", plan)
+    assert len(shuffled) == 3 and not any("text" in x for x in shuffled)
+
+
 def test_packed_counts_take_little_room():
     """Made-up counts, mostly 0 or 1, as single words and pairs have them."""
     counts = np.random.default_rng(5).poisson(0.4, 10_000).astype(np.uint64)
