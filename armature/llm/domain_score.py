@@ -60,6 +60,15 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
+def tallied(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, sorted, and how often each occurs.
+
+    For counts numpy sorts the keys. For the keys alone it would hash them, which
+    takes many times as long when millions of them differ.
+    """
+    return np.unique(keys, return_counts=True)
+
+
 def _packed_keys(keys: np.ndarray) -> bytes:
     """Sorted keys as the steps between them."""
     return packed(np.diff(keys, prepend=np.uint64(0)))
@@ -114,10 +123,13 @@ def _counted(batches: Iterator[pd.DataFrame], bits: int, share: float) -> Iterat
     def summed(texts: list[np.ndarray], models: list[tuple[bool, bool]]) -> pd.DataFrame:
         words, pairs = grams(texts)
         real = pairs > 0
-        keys, at = np.unique(np.concatenate([words, pairs[real]]), return_inverse=True)
-        sums = [np.bincount(at, minlength=len(keys))]
+        found = np.concatenate([words, pairs[real]])
+        keys, counts = tallied(found)
+        sums = [counts]
         for chosen in np.repeat(np.array(models), [len(t) for t in texts], axis=0).T:
-            sums.append(np.bincount(at[np.concatenate([chosen, chosen[real]])], minlength=len(keys)))
+            some, counts = tallied(found[np.concatenate([chosen, chosen[real]])])
+            sums.append(np.zeros(len(keys), np.int64))
+            sums[-1][np.searchsorted(keys, some)] = counts
         return pd.DataFrame([(r, _packed_keys(keys[s]), *[packed(x[s]) for x in sums]) for r, s in _ranges(keys, bits)],
                             columns=["range", "keys", *COUNTS])
 
@@ -195,7 +207,7 @@ def scored(documents: DataFrame, models: Models) -> DataFrame:
     parts = documents.withColumn(row, _row()).withColumn(part_name, part_of).groupBy(part_name)
 
     def asked(table: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate(grams([word_hashes(t) for t in table["text"].to_pylist()])))
+        keys, _ = tallied(np.concatenate(grams([word_hashes(t) for t in table["text"].to_pylist()])))
         rows = [(r, _packed_keys(keys[s])) for r, s in _ranges(keys, bits)]
         return pa.table({"range": pa.array([r for r, _ in rows], pa.int64()), "part": pa.array([table[part_name][0].as_py()] * len(rows), pa.int64()),
                          "keys": pa.array([k for _, k in rows], pa.binary())})

@@ -419,6 +419,26 @@ def test_lengths_are_summed_without_shuffling_texts(spark):
     assert len(shuffled) == 3 and not any("text" in x for x in shuffled)
 
 
+def test_words_and_pairs_are_counted_for_each_model(monkeypatch):
+    """Made-up texts, some missing, empty or repeated, counted a few words at a time."""
+    monkeypatch.setattr(domain_score, "WORDS_AT_ONCE", 20)
+    texts = ["one two one two", None, "", "?", "one two one two", "three", *[" ".join(words(i, 9, "ab")) for i in range(20)]]
+    rows, good = np.arange(len(texts)) * 10**17, np.arange(len(texts)) % 3 == 0
+    drawn = domain_score._drawn(rows, 0.4)
+    assert 0 < drawn.sum() < len(texts)
+    found = [Counter(), Counter(), Counter()]
+    batch = pd.DataFrame({"text": texts, "wanted": good, "row": rows})
+    for part in domain_score._counted(iter([batch[:9], batch[9:9], batch[9:]]), 3, 0.4):
+        for r, packed, *counts in part.itertuples(index=False):
+            keys = domain_score._unpacked_keys(packed)
+            assert (keys >> np.uint64(domain_score.KEY_BITS - 3) == r).all() and len(set(keys)) == len(keys)
+            for total, column in zip(found, counts, strict=True):
+                total.update(dict(zip(keys.tolist(), domain_score.unpacked(column).tolist(), strict=True)))
+    for total, chosen in zip(found, (np.ones(len(texts), bool), drawn, good), strict=True):
+        want = Counter(k for t, c in zip(texts, chosen, strict=True) if c for part in domain_score.grams([word_hashes(t)]) for k in part.tolist() if k)
+        assert +total == want
+
+
 def test_packed_counts_take_little_room():
     """Made-up counts, mostly 0 or 1, as single words and pairs have them."""
     counts = np.random.default_rng(5).poisson(0.4, 10_000).astype(np.uint64)
