nearest_vectors: score queries without copying out their candidates

Symptom: Python used 952 CPU seconds per GB of embeddings, nearly all in the search of the shards.
Evidence: More than half of the search went into copying each query's candidates, most of a shard, before scoring them.
Fix: Score 16 queries against the shard in one matrix product, drop what is no candidate, and sum exact scores only for the rows kept.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 213 -> 182 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6164 -> 2533 s, shuffle 5.19 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 134 -> 46 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 207 -> 175 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RESULT = "query_id long, vec_id long, score double"
+# Queries scored in one matrix product, which takes less memory than a copy of one query's candidates.
+QUERIES_AT_ONCE = 16
 
 
 class Forest:
@@ -25,6 +27,7 @@ class Forest:
         self.planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], bits))
         self.bits = bits
         self.vectors = vectors
+        self.longest = np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max(initial=0))
         codes = [self.code(vectors, t) for t in range(trees)]
         self.order = [np.argsort(c, kind="stable") for c in codes]
         self.sorted = [c[o] for c, o in zip(codes, self.order, strict=True)]
@@ -57,16 +60,19 @@ class Forest:
                 break
         found = []
         for q, query in enumerate(queries):
+            if q % QUERIES_AT_ONCE == 0:
+                # All rows are scored, as copying out the candidates, usually most of them, takes longer.
+                products = queries[q : q + QUERIES_AT_ONCE] @ self.vectors.T
             near = np.zeros(len(self.vectors), bool)
             for t in trees:
                 near[self.order[t][lows[t, q] : highs[t, q]]] = True
-            rows = np.flatnonzero(near)
-            scores = self.vectors[rows] @ query
-            if len(rows) > k:
+            rough = np.where(near, products[q % QUERIES_AT_ONCE], -np.inf)
+            if len(rough) > k:
                 # Ties with the last place stay, so that the caller can settle them by id.
-                top = scores >= np.partition(scores, -k)[-k] - 1e-12
-                rows, scores = rows[top], scores[top]
-            found.append((rows, scores))
+                near &= rough >= np.partition(rough, -k)[-k] - 1e-12 * (1 + self.longest * np.sqrt(query @ query))
+            rows = np.flatnonzero(near)
+            # Summed row by row, equal vectors get equal scores wherever they stand.
+            found.append((rows, (self.vectors[rows] * query).sum(axis=1)))
         return found
 
 

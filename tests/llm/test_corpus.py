@@ -227,6 +227,27 @@ def test_nearest_vectors_and_unusable_ones(spark):
     assert nearest.neighbours(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_search_scores_candidates_without_copying_them():
+    """Made-up vectors, some of them equal: the same rows as scoring each query's candidates apart, in less memory than a copy of them."""
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((4000, 64))
+    vectors[3000:3030] = vectors[7]
+    forest = nearest.Forest(vectors, 8, 16, 3)
+    forest.search(vectors[:1], 5, 1.2, 200)
+    tracemalloc.start()
+    found = forest.search(vectors[:40], 5, 9, 200)  # so that every row is a candidate
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 0.8 * vectors.nbytes
+    for query, (rows, scores) in zip(vectors[:40], found, strict=True):
+        every = vectors @ query
+        assert rows.tolist() == np.flatnonzero(every >= np.sort(every)[-5] - 1e-9).tolist()
+        assert np.allclose(scores, every[rows])
+    assert len(found[7][0]) == 31 and len(set(found[7][1])) == 1
+    few = nearest.Forest(vectors[:3], 8, 16, 3).search(vectors[:20], 5, 1.2, 200)
+    assert all(rows.tolist() == [0, 1, 2] for rows, _ in few)
+
+
 PAGE = """<html><head><title>t</title><script>var a = "</p>";</script></head><body><nav><a href=/>Home</a></nav>
 <div class="sidebar">side words here</div><article><h1>A &amp; B</h1><p>First <b>bo</b>ld   text of some length here.</p>
 <div class="ad">Buy now</div><p>Second&nbsp;one, with a few more words.</p><form>Name</form></article>
