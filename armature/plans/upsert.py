unit_table_upsert: merge daily batches without rereading the state

Symptom: The job read 2,034,012 rows to merge an export of 29,189 rows in 114 daily batches.
Evidence: Every batch read the newest snapshot and all changes since, to find the earlier state of its keys, and read its own rows twice for that join. The snapshots merge the same rows again anyway.
Fix: Write each batch reduced to one row per key, and merge it with the earlier state only in the snapshots, every twentieth batch and at the end of a run.
Effect: at 1 GB of input CPU 922 -> 455 s, shuffle 5.57 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 0.38 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2806 -> 1315 s, shuffle 32.68 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 20.61 -> 2.24 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 788 -> 489 s, shuffle 5.52 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 0.38 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -8,12 +8,13 @@ re-applying a batch changes nothing and the final table equals a one-shot
 ingest of the whole export. A contaminated key stays in the state (with two
 labels) and therefore stays out of the published units.
 
-Each applied batch writes the state of the keys it touched and then a progress
-marker; a restart resumes after the last marker. Every ``WHOLE``-th batch, and the
-last one of a run, also writes a complete snapshot. As the reduction may be applied
-again at will, the state is always the reduction of the newest snapshot and the
-changes since. All of it is written, not cached, so a lost executor never forces a
-recomputation of earlier batches.
+Each applied batch writes what it says of the keys it touched, one row per key, and
+then a progress marker; a restart resumes after the last marker. Every ``WHOLE``-th
+batch, and the last one of a run, also merges the changes into a complete snapshot. As
+the reduction may be applied again at will, the state is always the reduction of the
+newest snapshot and the changes since, so a batch need not read the state to join it.
+All of it is written, not cached, so a lost executor never forces a recomputation of
+earlier batches.
 """
 
 from __future__ import annotations
@@ -142,11 +143,8 @@ def apply_batches(
         by_day = spark.read.parquet(arrived)
     for group in [open_days] if at_once and open_days else [[day] for day in open_days]:
         batch = U.encoded_rows(by_day.where(F.col("batch_day").cast("string").isin(group)))
-        state = _state(spark, out_dir, step)
-        if state is not None:
-            state = state.join(batch.select(*U.KEY).distinct(), list(U.KEY), "left_semi")
         step += 1
-        merge_batch(state, batch).write.mode("overwrite").parquet(_changes(out_dir, step))
+        merge_batch(None, batch).write.mode("overwrite").parquet(_changes(out_dir, step))
         for day in group:
             _mark_applied(spark, out_dir, step, day, contents[day])
         if step % WHOLE == 0:

@@ -42,3 +42,19 @@ def test_a_batch_writes_only_the_keys_it_touches(spark, tmp_path):
     assert [spark.read.parquet(os.path.join(out, "changes", f"{n:08d}")).count() for n in (1, 2, 3)] == [2, 1, 1]
     assert os.listdir(os.path.join(out, "state")) == [os.path.basename(snapshot)]
     assert [tuple(r)[1:4] for r in U.units_from_state(spark.read.parquet(snapshot)).collect()] == [(2, "t", 4)]
+
+
+def test_a_batch_is_merged_without_reading_the_state(spark, tmp_path):
+    """A change holds only what its own batch says; the snapshot still knows that users 1 and 3 were seen in both arms."""
+    rows = [result(1, "c", 5, 0), result(2, "c", 1, 0), result(3, "c", 1, 0), result(1, "t", 1, 1), result(2, "c", 4, 1), result(2, "c", 4, 1),
+            result(3, "t", 2, 1), result(3, "c", 9, 2), result(None, "c", 3, 2)]
+    accepted = frame(spark, "player_results", rows).withColumn("batch_day", utc_date("loaded_at"))
+    out = str(tmp_path)
+    apply_batches(spark, accepted, out, stop_after=2)
+    snapshot = apply_batches(spark, accepted, out)
+    second, third = (spark.read.parquet(os.path.join(out, "changes", f"{n:08d}")) for n in (2, 3))
+    assert {r["userid"]: r["arms_seen"] for r in second.collect()} == {1: ["t"], 2: ["c"], 3: ["t"]}
+    assert {r["userid"]: r["arms_seen"] for r in third.collect()} == {3: ["c"], None: ["c"]}
+    state = spark.read.parquet(snapshot)
+    assert {r["userid"]: (r["sum_gamerounds"], r["arms_seen"]) for r in state.collect()} == {
+        1: (1, ["c", "t"]), 2: (4, ["c"]), 3: (9, ["c", "t"]), None: (3, ["c"])}
